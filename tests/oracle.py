@@ -29,30 +29,45 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
+def _key(row) -> tuple:
+    """The non-float part of a row, used to pair rows before comparing floats."""
+    return tuple(
+        ("f",) if isinstance(v, float) else (v.isoformat() if hasattr(v, "isoformat") else v)
+        for v in row
+    )
 
 
-def normalise(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=rel)
+    return _key((a,)) == _key((b,))
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6) -> None:
-    """Same columns and the same multiset of rows (floats rounded to ``digits``)."""
+def _sort_key(row):
+    return tuple((0, v) if isinstance(v, float) and not math.isnan(v) else (1, 0) if v is None else (2, 0)
+                 if isinstance(v, float) else (3, str(v)) for v in row)
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-7) -> None:
+    """Same columns and the same multiset of rows; floats equal within ``rel``."""
     cols, expected = duckdb_rows(sql, folder)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    a, b = normalise(got, digits), normalise(expected, digits)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {len(got)} vs duckdb {len(expected)}; "
-            f"missing {missing}; unexpected {extra}"
-        )
+    assert len(got) == len(expected), f"row count: spark {len(got)} vs duckdb {len(expected)}"
+    by_key_a: dict = {}
+    by_key_b: dict = {}
+    for r in got:
+        by_key_a.setdefault(_key(r), []).append(r)
+    for r in expected:
+        by_key_b.setdefault(_key(r), []).append(r)
+    missing = [k for k in by_key_b if len(by_key_a.get(k, [])) != len(by_key_b[k])]
+    assert not missing, f"groups differ, e.g. {missing[:3]}"
+    for k, rows_b in by_key_b.items():
+        rows_a = sorted(by_key_a[k], key=_sort_key)
+        rows_b = sorted(rows_b, key=_sort_key)
+        for ra, rb in zip(rows_a, rows_b):
+            assert all(_close(x, y, rel) for x, y in zip(ra, rb)), f"row differs: {ra} vs {rb}"
