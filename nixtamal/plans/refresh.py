@@ -231,3 +231,50 @@ def rerun_same_day(spark: SparkSession, root: str, out_root: str | None = None)
     for day in ("20210101", "20210102", "20210102"):
         publish_all(spark, feeds, out_root, day)
     return inventory(spark, out_root)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+def _sql_clean_select(table: str) -> str:
+    from nixtamal.functions.numeric import sql_nan_to_null
+    from nixtamal.functions.text import sql_clean_text
+
+    cols = []
+    for f in PUBLISHED[(RAW_LAYER, table)].fields:
+        if f.name == "sales":
+            cols.append(f"CAST(trunc(coalesce({sql_nan_to_null('sales')}, 0)) AS BIGINT) AS sales")
+        elif isinstance(f.dataType, T.LongType):
+            cols.append(f"coalesce({f.name}, 0) AS {f.name}")
+        else:
+            cols.append(f"{sql_clean_text(f.name)} AS {f.name}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+CLEAN_MARKET_FACT_SQL = f"SELECT * FROM ({_sql_clean_select('market_fact')}) WHERE sales > 0"
+CLEAN_ERP_SALES_SQL = f"SELECT * FROM ({_sql_clean_select('erp_sales')}) WHERE sales > 0"
+CLEAN_PRODUCT_DIM_SQL = _sql_clean_select("product_dim")
+CLEAN_REGION_DIM_SQL = _sql_clean_select("region_dim")
+
+
+def _refresh_sql(run_date: str) -> str:
+    from nixtamal.plans.erp import ERP_CUBE_SQL
+    from nixtamal.plans.market import MARKET_CUBE_SQL
+
+    parts = [
+        f"SELECT 'raw' AS layer, 'market_fact' AS table_name, '{run_date}' AS run_date, count(*) AS row_count, "
+        f"CAST(sum(sales) AS BIGINT) AS sales_total FROM ({CLEAN_MARKET_FACT_SQL})",
+        f"SELECT 'raw', 'erp_sales', '{run_date}', count(*), CAST(sum(sales) AS BIGINT) FROM ({CLEAN_ERP_SALES_SQL})",
+        f"SELECT 'raw', 'product_dim', '{run_date}', count(*), CAST(NULL AS BIGINT) FROM product_dim",
+        f"SELECT 'raw', 'region_dim', '{run_date}', count(*), CAST(NULL AS BIGINT) FROM region_dim",
+        f"SELECT 'processed', 'market_cube', '{run_date}', count(*), CAST(sum(sales) AS BIGINT) FROM ({MARKET_CUBE_SQL})",
+        f"SELECT 'processed', 'erp_cube', '{run_date}', count(*), CAST(sum(sales) AS BIGINT) FROM ({ERP_CUBE_SQL})",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# The refresh report for a run on the current date.
+REFRESH_ALL_SQL = _refresh_sql(run_date_label())
+
+RERUN_SAME_DAY_SQL = "\nUNION ALL\n".join(
+    f"SELECT run_date, layer, table_name, row_count FROM ({_refresh_sql(day)})" for day in ("20210101", "20210102")
+)
