@@ -87,9 +87,20 @@ def labelled_fact_sums(
     Each key's sum is multiplied by the matching dimension rows, as a
     row-by-row pairing would do.
     """
+    return label_key_sums(fact_key_sums(fact), product, region, product_labels, region_labels)
+
+
+def label_key_sums(
+    key_sums: DataFrame,
+    product: DataFrame,
+    region: DataFrame,
+    product_labels: Sequence[str] = ("product", "producer"),
+    region_labels: Sequence[str] = ("region",),
+) -> DataFrame:
+    """Join fact-key sums (see :func:`fact_key_sums`) to the cleaned dimension labels."""
     p = dimension_labels(product, "id_product", product_labels).withColumnRenamed("copies", "p_copies")
     r = dimension_labels(region, "id_region", region_labels).withColumnRenamed("copies", "r_copies")
-    joined = fact_key_sums(fact).join(p, "id_product").join(r, "id_region")
+    joined = key_sums.join(p, "id_product").join(r, "id_region")
     return joined.select(
         "year", "month", "month_period", *region_labels, *product_labels,
         (F.col("sales") * F.col("p_copies") * F.col("r_copies")).alias("sales"),

@@ -52,6 +52,10 @@ MISSING_TOKENS = (
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Null token for reading CSV: it never occurs, so an unquoted empty field is
+# null while a quoted empty field ("") stays the empty string.
+NULL_SENTINEL = "\u0001"
+
 
 def with_source(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("source", S, True)])
@@ -76,6 +80,8 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, mode: str):
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_SENTINEL)
+        .option("emptyValue", "")
         .option("mode", mode)
     )
 
