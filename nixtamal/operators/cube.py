@@ -66,8 +66,8 @@ def series_cube(
     """Add running total and previous-row change to a monthly aggregate, in report order.
 
     ``monthly`` holds year, month_period, the ``series`` columns, the
-    ``tie_keys`` and ``measure``.  Rows come out newest first within each
-    series, series in descending order; ``output`` selects the columns.
+    ``tie_keys`` and ``measure``.  Rows come out newest period first within
+    each series, series in descending order; ``output`` selects the columns.
     """
     asc = [F.col("year"), F.col("month_period"), *[F.col(k) for k in tie_keys]]
     desc = [F.col("year"), F.col("month_period"), *[F.col(k).desc() for k in tie_keys]]
@@ -76,11 +76,12 @@ def series_cube(
         running_total(measure, series, asc).alias("sales_cumulative"),
         delta_vs_previous(measure, series, desc).alias("dif_vs_prev"),
     )
+    # Rows sharing a period keep the running-total order among themselves.
     cube = cube.orderBy(
         *[F.col(s).desc() for s in series],
         F.col("year").desc(),
         F.col("month_period").desc(),
-        F.col("sales_cumulative").desc(),
+        F.col("sales_cumulative"),
     )
     if output is not None:
         cube = cube.select(*output)

@@ -3,18 +3,18 @@
 Plan shape at scale
 -------------------
 Facts are by far the largest table, and one product id can hold a tenth of
-them.  Every market report therefore pre-aggregates facts to one row per
-(year, month, month_period, id_region, id_product) *before* any join; the
-partial aggregate runs map-side, so a hot key is combined inside each task and
-never shuffled row by row.  Dimensions are likewise reduced to one row per
-(id, label tuple) with a ``copies`` count.  Joining the two then multiplies
-each key's sum by the number of matching dimension rows, which is exactly
-what pairing every fact with every dimension row of its id would give.
-
-Dimension sides are not hinted: the planner broadcasts them only while their
+them.  Dimensions are first reduced to one row per (id, cleaned label tuple)
+with a ``copies`` count; each cleaned, positive fact is joined to them and its
+amount multiplied by the matching copies, which is exactly what pairing the
+fact with every dimension row of its id would give.  The only aggregate then
+groups by labels and month, so its partial aggregation collapses each task's
+rows to a few thousand groups before the shuffle.
+
+Dimension sides are not hinted: the planner broadcasts them while their
 measured size stays under ``spark.sql.autoBroadcastJoinThreshold`` (checked
-again at runtime by adaptive execution) and falls back to a shuffled join,
-with skew splitting, beyond it.
+again at runtime by adaptive execution), which keeps the hot product inside
+map tasks.  Beyond it the join is shuffled on the id and adaptive skew
+handling splits the hot id's partition across tasks.
 """
 
 from __future__ import annotations
@@ -82,12 +82,12 @@ def labelled_fact_sums(
     product_labels: Sequence[str] = ("product", "producer"),
     region_labels: Sequence[str] = ("region",),
 ) -> DataFrame:
-    """Fact-key sums joined to every matching product and region row (inner joins).
+    """Positive facts joined to every matching product and region row (inner joins).
 
-    Each key's sum is multiplied by the matching dimension rows, as a
+    Each amount is multiplied by the matching dimension rows, as a
     row-by-row pairing would do.
     """
-    return label_key_sums(fact_key_sums(fact), product, region, product_labels, region_labels)
+    return label_key_sums(positive_facts(fact), product, region, product_labels, region_labels)
 
 
 def label_key_sums(
@@ -97,7 +97,7 @@ def label_key_sums(
     product_labels: Sequence[str] = ("product", "producer"),
     region_labels: Sequence[str] = ("region",),
 ) -> DataFrame:
-    """Join fact-key sums (see :func:`fact_key_sums`) to the cleaned dimension labels."""
+    """Join facts or fact-key sums (see :func:`fact_key_sums`) to the cleaned dimension labels."""
     p = dimension_labels(product, "id_product", product_labels).withColumnRenamed("copies", "p_copies")
     r = dimension_labels(region, "id_region", region_labels).withColumnRenamed("copies", "r_copies")
     joined = key_sums.join(p, "id_product").join(r, "id_region")

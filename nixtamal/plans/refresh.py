@@ -198,7 +198,7 @@ def _report_order(df: DataFrame, *series: str) -> DataFrame:
 
     return df.orderBy(
         *[F.col(s).desc() for s in series], F.col("year").desc(),
-        month_number("month").desc(), F.col("sales_cumulative").desc(),
+        month_number("month").desc(), F.col("sales_cumulative"),
     )
 
 

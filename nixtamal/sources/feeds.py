@@ -61,9 +61,23 @@ def with_source(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("source", S, True)])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed stored as ``{root}/{name}.parquet`` (data columns plus source)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, *, balance: bool = False) -> DataFrame:
+    """Read one feed stored as ``{root}/{name}.parquet`` (data columns plus source).
+
+    With ``balance``, a scan that yields fewer splits than the cluster has
+    cores (a small file written as one row group) is spread round-robin
+    first; a large table already has enough splits and is left as it is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return balance_partitions(df) if balance else df
+
+
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feeds(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
