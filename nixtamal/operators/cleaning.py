@@ -48,6 +48,13 @@ def columns_with_values(df: DataFrame, columns: Iterable[str] | None = None) ->
     return {c: row[c] > 0 for c in row.asDict()}
 
 
+def profile_values(df: DataFrame) -> tuple[int, dict[str, bool]]:
+    """Row count and which columns hold a value, from one aggregate over ``df``."""
+    aggs = [F.count(_present(df, c)).alias(c) for c in df.columns]
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs).first()
+    return row["__rows"], {c: row[c] > 0 for c in df.columns}
+
+
 def select_by_type(df: DataFrame, feed: str) -> DataFrame:
     """Report, per column, its kind, whether it holds values and whether it is cleaned.
 
@@ -107,16 +114,19 @@ def clean_table(
     check_all_null: bool = True,
     drop_empty: bool = False,
     lineage: str = "source",
+    has_values: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Clean a feed by column type (numbers filled and truncated, text stripped and filled).
 
     ``check_all_null`` runs one aggregate so that columns without any value
-    stay null; callers that know every column is populated can skip it.
+    stay null; callers that know every column is populated can skip it, and
+    callers that already profiled the table pass ``has_values``.
     ``drop_empty`` first removes rows whose data columns are all missing.
     """
     if drop_empty:
         df = drop_empty_rows(df, lineage=lineage)
-    has_values = columns_with_values(df) if check_all_null else None
+    if has_values is None and check_all_null:
+        has_values = columns_with_values(df)
     return df.select(*clean_columns(df, has_values))
 
 

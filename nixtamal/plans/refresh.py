@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nixtamal.operators.cleaning import clean_table, keep_positive
+from nixtamal.operators.cleaning import clean_table, keep_positive, profile_values
 from nixtamal.plans.erp import build_erp_cube
 from nixtamal.plans.market import build_market_cube
 from nixtamal.sources.feeds import read_table
@@ -78,20 +78,24 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def cleaned_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def cleaned_feeds(
+    feeds: dict[str, DataFrame], profiles: dict[str, dict[str, bool]] | None = None
+) -> dict[str, DataFrame]:
     """The four raw-layer tables: cleaned by type, sales feeds kept positive."""
     out = {}
     for name, df in feeds.items():
-        cleaned = clean_table(df)
+        cleaned = clean_table(df, has_values=(profiles or {}).get(name))
         if name in ("market_fact", "erp_sales"):
             cleaned = keep_positive(cleaned)
         out[name] = _conform(cleaned, PUBLISHED[(RAW_LAYER, name)])
     return out
 
 
-def build_outputs(feeds: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+def build_outputs(
+    feeds: dict[str, DataFrame], profiles: dict[str, dict[str, bool]] | None = None
+) -> dict[tuple[str, str], DataFrame]:
     """All six published tables, keyed by (layer, table)."""
-    out = {(RAW_LAYER, n): df for n, df in cleaned_feeds(feeds).items()}
+    out = {(RAW_LAYER, n): df for n, df in cleaned_feeds(feeds, profiles).items()}
     out[(PROCESSED_LAYER, "market_cube")] = build_market_cube(
         feeds["market_fact"], feeds["product_dim"], feeds["region_dim"]
     )
@@ -99,19 +103,28 @@ def build_outputs(feeds: dict[str, DataFrame]) -> dict[tuple[str, str], DataFram
     return out
 
 
-def require_input(feeds: dict[str, DataFrame]) -> None:
-    """Fail before writing when any feed has no rows (one short job per feed)."""
-    empty = [name for name, df in feeds.items() if df.isEmpty()]
+def profile_feeds(feeds: dict[str, DataFrame]) -> dict[str, dict[str, bool]]:
+    """Profile every feed (one aggregate each) and fail before writing when one has no rows.
+
+    The same aggregate tells cleaning which columns hold no value at all.
+    """
+    profiles, empty = {}, []
+    for name, df in feeds.items():
+        rows, has_values = profile_values(df)
+        profiles[name] = has_values
+        if rows == 0:
+            empty.append(name)
     if empty:
         raise ValueError(f"no input rows in feed(s): {', '.join(empty)}; nothing was published")
+    return profiles
 
 
 def publish_all(
     spark: SparkSession, feeds: dict[str, DataFrame], out_root: str, run_date: str
 ) -> DataFrame:
     """Clean, build and publish the six tables for ``run_date``; report what was written."""
-    require_input(feeds)
-    for (layer, table), df in build_outputs(feeds).items():
+    profiles = profile_feeds(feeds)
+    for (layer, table), df in build_outputs(feeds, profiles).items():
         publish(df, out_root, layer, run_date, table)
     return published_report(spark, out_root, run_date)
 
