@@ -44,6 +44,14 @@ FEED_PATTERNS: dict[str, str] = {
     "erp_sales": "erp/mx/*/*/*/*.csv",
 }
 
+# Delivered path of a file, as the sender names it, at the end of its full path.
+DELIVERED_PATH: dict[str, str] = {
+    "market_fact": r"(mx/\d{8}/fact_table/[^/]+)$",
+    "product_dim": r"(mx/\d{8}/product_dim/[^/]+)$",
+    "region_dim": r"(mx/\d{8}/region_dim/[^/]+)$",
+    "erp_sales": r"(erp/mx/\d{4}/\d{2}/\d{2}/[^/]+)$",
+}
+
 # Values that the usual CSV readers take as missing, besides the empty field.
 MISSING_TOKENS = (
     "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -135,6 +143,11 @@ def load_feed(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:
     return load_csv_feed(spark, f"{root.rstrip('/')}/{FEED_PATTERNS[name]}", FEEDS[name], **kw)
 
 
+def delivered_source(df: DataFrame, name: str) -> DataFrame:
+    """Replace a full file URI in ``source`` by the delivered path (``mx/...`` or ``erp/mx/...``)."""
+    return df.withColumn("source", F.regexp_extract(F.col("source"), DELIVERED_PATH[name], 1))
+
+
 def stack(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping duplicates and widening types."""
     out = dfs[0]
