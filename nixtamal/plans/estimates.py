@@ -48,12 +48,12 @@ def heavy_hitter_products(spark: SparkSession, root: str, min_share: float = 0.0
     """Products holding at least ``min_share`` of all fact rows, with their row counts.
 
     Rows are counted per id in one aggregate (combined inside each task before
-    the shuffle), so the reported counts are exact; the total is a second
-    aggregate over the per-id counts, not over the facts.
+    the shuffle), so the reported counts are exact; the total N is a plain
+    row count, which Parquet answers from file metadata.
     """
     fact = read_table(spark, root, "market_fact")
-    per_id = fact.groupBy("id_product").agg(F.count(F.lit(1)).alias("rows")).persist()
-    n = per_id.agg(F.sum("rows")).first()[0] or 0
+    n = fact.count()
+    per_id = fact.groupBy("id_product").agg(F.count(F.lit(1)).alias("rows"))
     hitters = per_id.where(F.col("id_product").isNotNull() & (F.col("rows") >= F.lit(min_share * n)))
     return hitters.select(
         "id_product",

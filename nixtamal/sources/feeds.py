@@ -108,34 +108,65 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, mode: str):
     )
 
 
+def typed_columns(
+    df: DataFrame, schema: T.StructType, *, strict: bool = True, empty_text_as_null: bool = True
+) -> tuple[list, object]:
+    """Convert text columns read from CSV to the declared ``schema``.
+
+    A blank numeric field is null; other numeric text is cast strictly (an
+    unparsable number fails the job), or with ``strict`` off becomes null and
+    marks the row.  With ``empty_text_as_null`` a quoted empty text field is
+    missing, as delivered feeds mean it; otherwise it stays the empty string.
+    Returns the column expressions and a boolean column marking rows with
+    unparsable numbers.
+    """
+    cols, bad = [], F.lit(False)
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            cols.append((F.when(c != "", c) if empty_text_as_null else c).alias(f.name))
+            continue
+        raw = F.when(F.trim(c) != "", c)
+        typed = raw.cast(f.dataType) if strict else raw.try_cast(f.dataType)
+        bad = bad | (raw.isNotNull() & typed.isNull())
+        cols.append(typed.alias(f.name))
+    return cols, bad
+
+
 def load_csv_feed(
     spark: SparkSession,
     pattern: str | list[str],
     schema: T.StructType,
     *,
     keep_corrupt: bool = False,
+    empty_text_as_null: bool = True,
 ) -> DataFrame:
     """Read header-less CSV files by path pattern with a declared schema.
 
     Columns are named by position from ``schema``; each row is tagged with
     the full path of its file in ``source``.  Files whose names start with
-    ``_`` or ``.`` (writer manifests) are skipped by the file index.
+    ``_`` or ``.`` (writer manifests) are skipped by the file index.  Fields
+    are read as text and converted to the declared types (see
+    :func:`typed_columns`).
 
     Rows of the wrong width or with unparsable numbers are not silently
-    dropped or nulled: with ``keep_corrupt`` they are kept and their raw
-    text is in ``_corrupt_record``; otherwise the read fails on them.
+    dropped or nulled: with ``keep_corrupt`` they are kept, their numbers
+    null, and ``_corrupt_record`` holds the raw line or marks the bad number;
+    otherwise the read fails on them.
     """
+    text = T.StructType([T.StructField(f.name, S, True) for f in schema.fields])
     if keep_corrupt:
-        read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, S, True)])
-        reader = _csv_reader(spark, read_schema, "PERMISSIVE").option(
-            "columnNameOfCorruptRecord", CORRUPT_COLUMN
-        )
-        cols = [*schema.fieldNames(), CORRUPT_COLUMN]
+        text = T.StructType(list(text.fields) + [T.StructField(CORRUPT_COLUMN, S, True)])
+        reader = _csv_reader(spark, text, "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     else:
-        reader = _csv_reader(spark, schema, "FAILFAST")
-        cols = schema.fieldNames()
+        reader = _csv_reader(spark, text, "FAILFAST")
     df = reader.csv(pattern)
-    return df.select(*cols, F.col("_metadata.file_path").alias("source"))
+    cols, bad = typed_columns(df, schema, strict=not keep_corrupt, empty_text_as_null=empty_text_as_null)
+    out = [*cols, F.col("_metadata.file_path").alias("source")]
+    if keep_corrupt:
+        marker = F.coalesce(F.col(CORRUPT_COLUMN), F.when(bad, F.lit("unparsable number")))
+        out.insert(len(cols), marker.alias(CORRUPT_COLUMN))
+    return df.select(*out)
 
 
 def load_feed(spark: SparkSession, root: str, name: str, **kw) -> DataFrame:

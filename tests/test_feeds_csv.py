@@ -57,3 +57,22 @@ def test_infer_types_overflow_is_not_long(spark, out_dir):
 
 def test_declared_feeds():
     assert FEEDS["market_fact"].fieldNames() == ["year", "month", "sales", "id_region", "id_product"]
+
+
+def test_quoted_empty_fields_are_missing(spark, out_dir):
+    write(out_dir, "mx/20200801/product_dim/part-00005-a.csv", '8589934597,Regular,"","",Acme\n')
+    write(out_dir, "mx/20200801/fact_table/part-00000-a.csv", '2020,Jul,"",7,8\n2020,Jul, ,7,8\n')
+    prod = load_feed(spark, out_dir, "product_dim").first()
+    assert (prod.product, prod.product_brand, prod.producer) == (None, None, "Acme")
+    kept = load_feed(spark, out_dir, "product_dim", empty_text_as_null=False).first()
+    assert (kept.product, kept.product_brand) == ("", "")
+    facts = load_feed(spark, out_dir, "market_fact").collect()
+    assert [r.sales for r in facts] == [None, None]
+
+
+def test_unparsable_number_is_reported(spark, out_dir):
+    write(out_dir, "mx/20200801/fact_table/part-00000-a.csv", "2020,Jul,1.0,7,8\n2020,Jul,abc,7,8\n")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        load_feed(spark, out_dir, "market_fact").collect()
+    rows = load_feed(spark, out_dir, "market_fact", keep_corrupt=True).collect()
+    assert [r._corrupt_record for r in rows].count(None) == 1
