@@ -3,7 +3,7 @@ import os
 import pytest
 
 from nixtamal.plans import refresh
-from nixtamal.sources.publish import publish, read_csv_table, read_published, table_path, write_csv
+from nixtamal.sources.publish import publish, read_csv_table, table_path, write_csv
 
 
 def test_csv_round_trip_keeps_text(spark, out_dir):
