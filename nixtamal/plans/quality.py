@@ -103,10 +103,11 @@ def split_by_reason(spark: SparkSession, checked: DataFrame, out_root: str) -> t
     """Write accepted and quarantined rows as two tables in one pass; return both.
 
     The checked rows are written once, partitioned by outcome, so the rules
-    run once however many tables are produced.
+    run once however many tables are produced.  ``out_root`` must be a new
+    folder; an existing one is never replaced.
     """
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_root)
+    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out_root)
     schema = T.StructType(checked.schema.fields + [T.StructField("status", T.StringType())])
     table = spark.read.schema(schema).option("basePath", out_root).parquet(out_root)
     accepted = table.where(F.col("status") == "accepted").drop("status", "reason")

@@ -50,8 +50,8 @@ def cleaned_current(current: DataFrame, key: str, attrs: list[str]) -> DataFrame
 
 
 def write_current_table(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
-    """Persist a current-dimension table and continue from the written copy."""
-    current.write.mode("overwrite").parquet(path)
+    """Persist a current-dimension table in a new folder and continue from the written copy."""
+    current.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

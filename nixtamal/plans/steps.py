@@ -201,7 +201,7 @@ def csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFram
     """Cleaned regions written as CSV with a header and read back."""
     path = f"{out or shared_root(spark, 'csv_sink')}/region_dim"
     df = clean_by_type(read_table(spark, root, "region_dim"))
-    write_csv(df, path)
+    write_csv(df, path, mode="errorifexists")
     return read_csv_table(spark, path, df.schema)
 
 
