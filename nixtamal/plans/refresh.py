@@ -27,6 +27,7 @@ from nixtamal.sources.publish import (
     RAW_LAYER,
     count_and_total,
     publish,
+    publish_observed,
     read_csv_table,
     read_published,
     run_date_label,
@@ -119,14 +120,23 @@ def profile_feeds(feeds: dict[str, DataFrame]) -> dict[str, dict[str, bool]]:
     return profiles
 
 
+REPORT_SCHEMA = "layer string, table_name string, run_date string, row_count long, sales_total long"
+
+
 def publish_all(
     spark: SparkSession, feeds: dict[str, DataFrame], out_root: str, run_date: str
 ) -> DataFrame:
-    """Clean, build and publish the six tables for ``run_date``; report what was written."""
+    """Clean, build and publish the six tables for ``run_date``; report what was written.
+
+    Row counts and sales totals are observed while each table is written, so
+    the report costs no second pass over the published files.
+    """
     profiles = profile_feeds(feeds)
+    report = []
     for (layer, table), df in build_outputs(feeds, profiles).items():
-        publish(df, out_root, layer, run_date, table)
-    return published_report(spark, out_root, run_date)
+        rows, total = publish_observed(df, out_root, layer, run_date, table, MEASURE[table])
+        report.append((layer, table, run_date, rows, total))
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def published_report(spark: SparkSession, out_root: str, run_date: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,22 @@ def publish(df: DataFrame, root: str, layer: str, run_date: str, table: str) ->
     return path
 
 
+def publish_observed(
+    df: DataFrame, root: str, layer: str, run_date: str, table: str, measure: str | None = None
+) -> tuple[int, int | None]:
+    """Publish like :func:`publish` and return (rows written, long total of ``measure``).
+
+    The figures are collected while the files are written (``DataFrame.observe``),
+    so the published table is not read a second time to count it.
+    """
+    obs = Observation(f"{layer}-{table}")
+    total = F.sum(measure).cast("long") if measure else F.lit(None).cast("long")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), total.alias("total"))
+    publish(observed, root, layer, run_date, table)
+    metrics = obs.get
+    return metrics["rows"], metrics["total"]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_csv` with its known schema."""
     return (
