@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,26 +38,24 @@ def upsert_latest(
     return latest_per_key(rows, key, order)
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def keep_latest_delivery(df: DataFrame, key: Sequence[str], date: str) -> DataFrame:
-    """Rows whose ``date`` is the latest among the rows of their key (null keys equal)."""
-    latest = df.groupBy(*key).agg(F.max(date).alias("__latest"))
-    latest = latest.select(*[F.col(k).alias(f"__{k}") for k in key], "__latest")
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__{k}"))
-    joined = df.join(latest, cond & (F.col(date) == F.col("__latest")), "inner")
-    return joined.select(*df.columns)
+    """Rows whose ``date`` is the latest among the rows of their key (null keys equal).
+
+    One window over the key, a single shuffle.  Drop exact copies first (a
+    map-side combined distinct): a key's window group then holds only its
+    distinct deliveries, so even a key repeated in a third of all rows cannot
+    gather those repeats in one task.
+    """
+    latest = F.max(date).over(Window.partitionBy(*key))
+    return df.withColumn("__latest", latest).where(F.col(date) == F.col("__latest")).drop("__latest")
 
 
 def replace_keys(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key ``incoming`` does not deliver, plus all of ``incoming``."""
+    """Rows of ``current`` whose key ``incoming`` does not deliver, plus all of ``incoming``.
+
+    Merging snapshots this way in date order keeps, per key, the rows of the
+    latest snapshot that delivered it (null keys equal).
+    """
     keys = incoming.select(*[F.col(k).alias(f"__{k}") for k in key]).distinct()
     cond = F.lit(True)
     for k in key:

@@ -86,9 +86,8 @@ def product_dim_history(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_facts(fact: DataFrame) -> DataFrame:
     """Facts of the latest snapshot that delivered each fact key, exact copies removed."""
-    dated = _with_snapshot(fact)
-    kept = keep_latest_delivery(dated, FACT_KEY, "snapshot_date")
-    return kept.select(*FACT_COLUMNS).distinct()
+    dated = _with_snapshot(fact.select(*FACT_COLUMNS).distinct())
+    return keep_latest_delivery(dated, FACT_KEY, "snapshot_date").select(*FACT_COLUMNS)
 
 
 def latest_market_fact(spark: SparkSession, root: str) -> DataFrame:
