@@ -151,7 +151,8 @@ def market_cube_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL statements of the results
 
-_FACTS_SQL = f"""
+# Cleaned fact amounts with their month number, as a WITH-clause entry.
+FACT_AMOUNTS_SQL = f"""
 facts AS (
   SELECT coalesce(year, 0) AS year, {sql_strip('month')} AS month,
          coalesce(id_region, 0) AS id_region, coalesce(id_product, 0) AS id_product,
@@ -161,7 +162,7 @@ facts AS (
 )"""
 
 MONTHLY_SALES_MARKET_SQL = f"""
-WITH {_FACTS_SQL}
+WITH {FACT_AMOUNTS_SQL}
 SELECT f.year, f.month, CAST(f.month_period AS INTEGER) AS month_period,
        {sql_clean_text('r.region')} AS region, {sql_clean_text('p.product')} AS product,
        {sql_clean_text('p.producer')} AS producer, CAST(sum(f.amount) AS BIGINT) AS sales
@@ -183,7 +184,7 @@ FROM monthly
 """
 
 MARKET_CUBE_BY_BRAND_SQL = f"""
-WITH {_FACTS_SQL}, monthly AS (
+WITH {FACT_AMOUNTS_SQL}, monthly AS (
   SELECT f.year, f.month, f.month_period,
          {sql_clean_text('r.region')} AS region, {sql_clean_text('p.product')} AS product,
          {sql_clean_text('p.product_brand')} AS product_brand,

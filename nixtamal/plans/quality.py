@@ -27,7 +27,8 @@ from nixtamal.functions.text import (
 from nixtamal.operators.cleaning import clean_table, empty_row_counts, keep_positive, null_profile as profile
 from nixtamal.operators.cleaning import select_by_type as kinds_of
 from nixtamal.operators.star import join_dimension, key_membership, unmatched_keys
-from nixtamal.sources.feeds import read_table
+from nixtamal.sources.feeds import FEEDS as SCHEMAS
+from nixtamal.sources.feeds import read_table, with_source
 from nixtamal.sources.publish import shared_root
 
 FEEDS = ("market_fact", "product_dim", "region_dim", "erp_sales")
@@ -425,8 +426,6 @@ def _sql_present(col: str, dtype: T.DataType) -> str:
 
 
 def _sql_profile_rows() -> list[str]:
-    from nixtamal.sources.feeds import FEEDS as SCHEMAS, with_source
-
     rows = []
     for feed, schema in SCHEMAS.items():
         for pos, f in enumerate(with_source(schema).fields, start=1):

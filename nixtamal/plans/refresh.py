@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nixtamal.functions.numeric import sql_nan_to_null
+from nixtamal.functions.text import month_number, sql_clean_text
 from nixtamal.operators.cleaning import clean_table, keep_positive, profile_values
-from nixtamal.plans.erp import build_erp_cube
-from nixtamal.plans.market import build_market_cube
+from nixtamal.plans.erp import ERP_CUBE_SQL, build_erp_cube
+from nixtamal.plans.market import MARKET_CUBE_SQL, build_market_cube
 from nixtamal.sources.feeds import read_table
 from nixtamal.sources.publish import (
     PROCESSED_LAYER,
@@ -217,8 +219,6 @@ def erp_cube(spark: SparkSession, root: str, out_root: str | None = None,
 
 
 def _report_order(df: DataFrame, *series: str) -> DataFrame:
-    from nixtamal.functions.text import month_number
-
     return df.orderBy(
         *[F.col(s).desc() for s in series], F.col("year").desc(),
         month_number("month").desc(), F.col("sales_cumulative"),
@@ -259,9 +259,6 @@ def rerun_same_day(spark: SparkSession, root: str, out_root: str | None = None)
 # ---------------------------------------------------------------- SQL statements of the results
 
 def _sql_clean_select(table: str) -> str:
-    from nixtamal.functions.numeric import sql_nan_to_null
-    from nixtamal.functions.text import sql_clean_text
-
     cols = []
     for f in PUBLISHED[(RAW_LAYER, table)].fields:
         if f.name == "sales":
@@ -280,9 +277,6 @@ CLEAN_REGION_DIM_SQL = _sql_clean_select("region_dim")
 
 
 def _refresh_sql(run_date: str) -> str:
-    from nixtamal.plans.erp import ERP_CUBE_SQL
-    from nixtamal.plans.market import MARKET_CUBE_SQL
-
     parts = [
         f"SELECT 'raw' AS layer, 'market_fact' AS table_name, '{run_date}' AS run_date, count(*) AS row_count, "
         f"CAST(sum(sales) AS BIGINT) AS sales_total FROM ({CLEAN_MARKET_FACT_SQL})",

@@ -21,9 +21,9 @@ from nixtamal.operators.series import (
     top_k,
     with_group_share,
 )
-from nixtamal.plans.erp import monthly_erp, read_erp
+from nixtamal.plans.erp import MONTHLY_SALES_ERP_SQL, monthly_erp, read_erp
 from nixtamal.plans.market import (
-    _FACTS_SQL,
+    FACT_AMOUNTS_SQL,
     MONTHLY_SALES_MARKET_SQL,
     SERIES_MONTHS_SQL,
     labelled_fact_sums,
@@ -31,7 +31,6 @@ from nixtamal.plans.market import (
     read_star,
     series_months,
 )
-from nixtamal.plans.erp import MONTHLY_SALES_ERP_SQL
 
 SERIES = ("region", "product")
 
@@ -436,7 +435,7 @@ FROM g
 """
 
 CALORIE_MIX_BY_REGION_SQL = f"""
-WITH {_FACTS_SQL}, g AS (
+WITH {FACT_AMOUNTS_SQL}, g AS (
   SELECT {sql_clean_text('r.region')} AS region, f.year, {sql_clean_text('p.calorie_category')} AS calorie_category,
          CAST(sum(f.amount) AS BIGINT) AS sales
   FROM facts f JOIN product_dim p ON f.id_product = p.id_product JOIN region_dim r ON f.id_region = r.id_region

@@ -24,8 +24,8 @@ from nixtamal.functions.text import (
 from nixtamal.operators.cleaning import clean_table as clean_by_type, keep_positive
 from nixtamal.operators.cube import delta_vs_previous as delta_column, running_total as running_column
 from nixtamal.operators.star import join_dimension
-from nixtamal.plans.erp import monthly_erp
-from nixtamal.plans.market import monthly_market, read_star
+from nixtamal.plans.erp import MONTHLY_SALES_ERP_SQL, monthly_erp
+from nixtamal.plans.market import MONTHLY_SALES_MARKET_SQL, monthly_market, read_star
 from nixtamal.sources.feeds import read_table, stack
 from nixtamal.sources.publish import (
     RAW_LAYER,
@@ -270,44 +270,32 @@ FROM market_fact f LEFT JOIN product_dim p ON f.id_product = p.id_product
 """
 
 
-def _steps_monthly_erp_sql() -> str:
-    from nixtamal.plans.erp import MONTHLY_SALES_ERP_SQL
-
-    return MONTHLY_SALES_ERP_SQL
-
-
 RUNNING_TOTAL_SQL = f"""
-WITH m AS ({_steps_monthly_erp_sql()})
+WITH m AS ({MONTHLY_SALES_ERP_SQL})
 SELECT *, CAST(sum(sales) OVER (PARTITION BY zone, product_name ORDER BY year, month_period, month
                                 ROWS UNBOUNDED PRECEDING) AS BIGINT) AS sales_cumulative
 FROM m
 """
 DELTA_VS_PREVIOUS_SQL = f"""
-WITH m AS ({_steps_monthly_erp_sql()})
+WITH m AS ({MONTHLY_SALES_ERP_SQL})
 SELECT *, sales - lag(sales) OVER (PARTITION BY zone, product_name ORDER BY year, month_period, month DESC)
           AS dif_vs_prev
 FROM m
 """
 
 
-def _monthly_market_sql() -> str:
-    from nixtamal.plans.market import MONTHLY_SALES_MARKET_SQL
-
-    return MONTHLY_SALES_MARKET_SQL
-
-
 SORT_OLDEST_FIRST_SQL = (
-    f"SELECT * FROM ({_monthly_market_sql()}) ORDER BY year, month_period, region, producer, product, month LIMIT 100"
+    f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year, month_period, region, producer, product, month LIMIT 100"
 )
 SORT_NEWEST_FIRST_SQL = (
-    f"SELECT * FROM ({_monthly_market_sql()}) ORDER BY year DESC, month_period DESC, region DESC, "
+    f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year DESC, month_period DESC, region DESC, "
     "producer DESC, product DESC, month DESC LIMIT 100"
 )
 SORT_REPORT_SQL = (
-    f"SELECT * FROM ({_monthly_market_sql()}) ORDER BY region DESC, product DESC, year DESC, "
+    f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY region DESC, product DESC, year DESC, "
     "month_period DESC, producer, month LIMIT 100"
 )
-PROJECT_COLUMNS_SQL = f"SELECT year, month, region, product, sales FROM ({_monthly_market_sql()})"
+PROJECT_COLUMNS_SQL = f"SELECT year, month, region, product, sales FROM ({MONTHLY_SALES_MARKET_SQL})"
 UNION_ALL_SQL = """
 SELECT * FROM erp_sales WHERE year <= 2019
 UNION ALL
