@@ -23,7 +23,7 @@ from nixtamal.functions.text import month_number, sql_clean_text
 from nixtamal.operators.cleaning import clean_table, keep_positive, profile_values
 from nixtamal.plans.erp import ERP_CUBE_SQL, build_erp_cube
 from nixtamal.plans.market import MARKET_CUBE_SQL, build_market_cube
-from nixtamal.sources.feeds import read_table
+from nixtamal.sources.feeds import load_feed, read_table
 from nixtamal.sources.publish import (
     PROCESSED_LAYER,
     RAW_LAYER,
@@ -155,7 +155,17 @@ def published_report(spark: SparkSession, out_root: str, run_date: str) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, root: str, feed_format: str = "parquet") -> dict[str, DataFrame]:
+    """The four feeds under ``root``: Parquet tables, or the delivered CSV files.
+
+    With ``feed_format="csv"`` every part file of every snapshot and batch
+    folder is read with the declared schema (``mx/*/<table>/*.csv`` and
+    ``erp/mx/*/*/*/*.csv``), each row tagged with its file.
+    """
+    if feed_format == "csv":
+        return {n: load_feed(spark, root, n) for n in FEED_NAMES}
+    if feed_format != "parquet":
+        raise ValueError(f"feed_format must be 'parquet' or 'csv', not {feed_format!r}")
     return {n: read_table(spark, root, n) for n in FEED_NAMES}
 
 
@@ -226,11 +236,11 @@ def _report_order(df: DataFrame, *series: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, root: str, out_root: str | None = None,
-                run_date: str | None = None) -> DataFrame:
+                run_date: str | None = None, feed_format: str = "parquet") -> DataFrame:
     """Full refresh of the six published tables under one run date; returns the report."""
     out_root = out_root or shared_root(spark, "refresh")
     run_date = run_date or run_date_label()
-    return publish_all(spark, read_feeds(spark, root), out_root, run_date)
+    return publish_all(spark, read_feeds(spark, root, feed_format), out_root, run_date)
 
 
 def inventory(spark: SparkSession, out_root: str) -> DataFrame:

@@ -57,3 +57,30 @@ def test_cube_read_back_matches_build(spark, sf001, out_dir):
     published = refresh.market_cube(spark, sf001, out_root=out_dir, run_date="20210105")
     built = build_market_cube(*read_star(spark, sf001))
     assert [tuple(r) for r in published.collect()] == [tuple(r) for r in built.collect()]
+
+
+def test_refresh_from_delivered_csv_files(spark, out_dir):
+    feed = os.path.join(out_dir, "feed")
+
+    def write(rel, text):
+        path = os.path.join(feed, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+
+    # A tiny delivery in the feeds' folder layout, with a quoted empty sale and a manifest file.
+    write("mx/20200801/fact_table/part-00000-a.csv", '2020,Jul,1.2E1,1,8589934592\n2020,Jul,"",1,8589934592\n2020,Jun,0.4,1,8589934592\n')
+    write("mx/20200801/fact_table/_committed_1", "{}\n")
+    write("mx/20200801/product_dim/part-00000-a.csv", '8589934592,Regular,"Café ",Café,Acme\n')
+    write("mx/20200801/region_dim/part-00000-a.csv", "1,Mexico,Norte\n")
+    write("erp/mx/2020/08/03/ventas-001-01.csv", "2020,Jul,MX,Regular,Mole,Golfo,TM1,Tamal,10.5\n")
+    report = {(r.layer, r.table_name): (r.row_count, r.sales_total)
+              for r in refresh.refresh_all(spark, feed, out_root=os.path.join(out_dir, "out"), run_date="20200901",
+                                           feed_format="csv").collect()}
+    assert report[("raw", "market_fact")] == (1, 12)
+    assert report[("raw", "product_dim")] == (1, None)
+    assert report[("processed", "market_cube")] == (1, 12)
+    assert report[("processed", "erp_cube")] == (1, 10)
+    cube = read_csv_table(spark, table_path(os.path.join(out_dir, "out"), "processed", "20200901", "market_cube"),
+                          refresh.PUBLISHED[("processed", "market_cube")]).collect()
+    assert [tuple(r) for r in cube] == [(2020, "Jul", "Norte", "Café", 12, 12, None)]
