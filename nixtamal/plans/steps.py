@@ -164,21 +164,21 @@ def _monthly_market(spark: SparkSession, root: str) -> DataFrame:
 _KEY = ["year", "month_period", "region", "producer", "product", "month"]
 
 
-def sort_oldest_first(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The ``k`` oldest rows of the monthly market aggregate (year, month, region, producer, product)."""
-    return _monthly_market(spark, root).orderBy(*_KEY).limit(k)
+def sort_oldest_first(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly market aggregate oldest first (year, month, region, producer, product)."""
+    return _monthly_market(spark, root).orderBy(*_KEY)
 
 
-def sort_newest_first(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The ``k`` newest rows of the monthly market aggregate, every key descending."""
-    return _monthly_market(spark, root).orderBy(*[F.col(c).desc() for c in _KEY]).limit(k)
+def sort_newest_first(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly market aggregate newest first, every key descending."""
+    return _monthly_market(spark, root).orderBy(*[F.col(c).desc() for c in _KEY])
 
 
-def sort_report(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The first ``k`` rows in report order: region, product, year, month descending."""
+def sort_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly market aggregate in report order: region, product, year, month descending."""
     m = _monthly_market(spark, root)
     order = [F.col(c).desc() for c in ("region", "product", "year", "month_period")] + [F.col("producer"), F.col("month")]
-    return m.orderBy(*order).limit(k)
+    return m.orderBy(*order)
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -285,15 +285,15 @@ FROM m
 
 
 SORT_OLDEST_FIRST_SQL = (
-    f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year, month_period, region, producer, product, month LIMIT 100"
+    f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year, month_period, region, producer, product, month"
 )
 SORT_NEWEST_FIRST_SQL = (
     f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year DESC, month_period DESC, region DESC, "
-    "producer DESC, product DESC, month DESC LIMIT 100"
+    "producer DESC, product DESC, month DESC"
 )
 SORT_REPORT_SQL = (
     f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY region DESC, product DESC, year DESC, "
-    "month_period DESC, producer, month LIMIT 100"
+    "month_period DESC, producer, month"
 )
 PROJECT_COLUMNS_SQL = f"SELECT year, month, region, product, sales FROM ({MONTHLY_SALES_MARKET_SQL})"
 UNION_ALL_SQL = """

@@ -1,3 +1,8 @@
+"""Cleaning by column type.
+
+Rows built inside the tests are invented for them.
+"""
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

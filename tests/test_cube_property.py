@@ -1,4 +1,7 @@
-"""The market cube against a plain-Python version of its rules, on random small inputs."""
+"""The market cube against a plain-Python version of its rules, on random small inputs.
+
+The random rows are invented by the property generator.
+"""
 
 import math
 from collections import defaultdict

@@ -1,4 +1,7 @@
-"""The monthly cubes on hand-written rows that exercise every cleaning and ordering rule."""
+"""The monthly cubes on hand-written rows that exercise every cleaning and ordering rule.
+
+All products, regions and sales below are invented for the tests.
+"""
 
 from pyspark.sql import functions as F
 
@@ -126,3 +129,14 @@ def test_erp_cube_month_spellings_and_padding(spark):
         (2020, "Jan", "Golfo", "Tamal", 10, 11, None),
         (2020, "Feb", "GOLFO", "Tamal", 3, 3, None),
     ]
+
+
+def test_sorted_steps_keep_every_row_in_order(spark, sf001):
+    from nixtamal.plans import steps
+
+    from nixtamal.plans.market import monthly_sales_market
+
+    rows = [tuple(r) for r in steps.sort_report(spark, sf001).collect()]
+    assert len(rows) == monthly_sales_market(spark, sf001).count()
+    keys = [(r[3], r[4], r[0], r[2]) for r in rows]
+    assert keys == sorted(keys, reverse=True)

@@ -1,4 +1,7 @@
-"""Estimates and models checked against exact answers, brute force or held-out data."""
+"""Estimates and models checked against exact answers, brute force or held-out data.
+
+Rows built inside the tests are invented; the rest read the test tables.
+"""
 
 import os
 

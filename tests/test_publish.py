@@ -1,3 +1,8 @@
+"""Publishing and reading back CSV tables.
+
+Rows built inside the tests are invented for them.
+"""
+
 import os
 
 import pytest

@@ -1,4 +1,7 @@
-"""Snapshot resolution: incremental merges agree with the all-at-once jobs."""
+"""Snapshot resolution: incremental merges agree with the all-at-once jobs.
+
+All deliveries below are invented for the tests.
+"""
 
 from nixtamal.operators.snapshots import replace_keys, upsert_latest
 from nixtamal.plans.snapshots import PRODUCT_ATTRS, current_dimension, latest_facts, product_history
