@@ -190,3 +190,31 @@ def test_matching_prefers_shared_identity_words(spark):
     assert "Champurrado" not in best
     assert all(0 < r.score <= 1.0 + 1e-9 for r in got)
     assert F is not None
+
+
+def test_product_line_comparison_counts_each_market_product_once(spark):
+    from nixtamal.sources.feeds import ERP_SALES
+
+    erp = spark.createDataFrame([
+        (2020, "Jan", "MX", "R", "M", "Golfo", "TM1", "Tamal clásico", 10.0, "erp/mx/2020/02/01/v.csv"),
+        (2020, "Feb", "MX", "R", "M", "Golfo", "TM2", "Pinole", 4.0, "erp/mx/2020/03/01/v.csv"),
+        (2021, "Feb", "MX", "R", "M", "Golfo", "TM2", "Pinole", 2.0, "erp/mx/2021/03/01/v.csv"),
+    ], with_source(ERP_SALES))
+    product = spark.createDataFrame([
+        (1, "R", "Tamal clasico Mole 1 kg", "T", "X", "s"),
+        (2, "R", "Pinole dulce Fresa", "P", "X", "s"),
+        (3, "R", "Tamal clasico Pinole mix", "M", "X", "s"),
+        (4, "R", "Atole Canela", "A", "X", "s"),
+    ], with_source(PRODUCT_DIM))
+    sm = spark.createDataFrame([
+        ("R", "Tamal clasico Mole 1 kg", 2020, 1, 100), ("R", "Pinole dulce Fresa", 2020, 2, 40),
+        ("R", "Tamal clasico Pinole mix", 2020, 2, 7), ("R", "Atole Canela", 2020, 1, 1000),
+        ("R", "Pinole dulce Fresa", 2021, 2, 20),
+    ], "region string, product string, year long, month_period int, sales long")
+    got = {(r.product_name, r.year): (r.erp_sales, r.market_sales, r.market_products)
+           for r in models.compare_by_product_line(erp, product, sm).collect()}
+    total_market = sum(v[1] or 0 for v in got.values())
+    # The Atole product matches no line; the mixed name counts for one line only.
+    assert total_market == 100 + 40 + 7 + 20
+    assert got[("Pinole", 2021)] == (2, 20, 1)
+    assert got[("Tamal clásico", 2020)][0] == 10
