@@ -12,6 +12,7 @@ so the returned rows are the rows a consumer of the folder sees.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +107,25 @@ def build_outputs(
     return out
 
 
+def run_together(tasks: dict, workers: int = 8) -> dict:
+    """Run independent Spark actions from threads so their jobs share the cluster.
+
+    ``tasks`` maps a name to a function without arguments; returns name -> result.
+    The first failure is raised once every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def profile_feeds(feeds: dict[str, DataFrame]) -> dict[str, dict[str, bool]]:
     """Profile every feed (one aggregate each) and fail before writing when one has no rows.
 
     The same aggregate tells cleaning which columns hold no value at all.
     """
+    results = run_together({name: (lambda df=df: profile_values(df)) for name, df in feeds.items()})
     profiles, empty = {}, []
-    for name, df in feeds.items():
-        rows, has_values = profile_values(df)
+    for name, (rows, has_values) in results.items():
         profiles[name] = has_values
         if rows == 0:
             empty.append(name)
@@ -131,13 +143,16 @@ def publish_all(
     """Clean, build and publish the six tables for ``run_date``; report what was written.
 
     Row counts and sales totals are observed while each table is written, so
-    the report costs no second pass over the published files.
+    the report costs no second pass over the published files.  The six writes
+    are independent and run as concurrent jobs.
     """
     profiles = profile_feeds(feeds)
-    report = []
-    for (layer, table), df in build_outputs(feeds, profiles).items():
-        rows, total = publish_observed(df, out_root, layer, run_date, table, MEASURE[table])
-        report.append((layer, table, run_date, rows, total))
+    outputs = build_outputs(feeds, profiles)
+    written = run_together({
+        key: (lambda df=df, key=key: publish_observed(df, out_root, key[0], run_date, key[1], MEASURE[key[1]]))
+        for key, df in outputs.items()
+    })
+    report = [(layer, table, run_date, *written[(layer, table)]) for layer, table in outputs]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
