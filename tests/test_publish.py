@@ -89,3 +89,13 @@ def test_refresh_from_delivered_csv_files(spark, out_dir):
     cube = read_csv_table(spark, table_path(os.path.join(out_dir, "out"), "processed", "20200901", "market_cube"),
                           refresh.PUBLISHED[("processed", "market_cube")]).collect()
     assert [tuple(r) for r in cube] == [(2020, "Jul", "Norte", "Café", 12, 12, None)]
+
+
+def test_run_together_returns_all_results_and_raises_failures():
+    assert refresh.run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+    def boom():
+        raise ValueError("made-up failure for the test")
+
+    with pytest.raises(ValueError):
+        refresh.run_together({"ok": lambda: 1, "bad": boom})
