@@ -93,8 +93,12 @@ def clean_columns(
         c = F.col(f"`{name}`")
         kind = column_kind(dtype)
         if has_values is not None and not has_values.get(name, True):
-            # Left unfilled, but numerics still leave as long like the rest.
-            exprs.append(c.cast("long").alias(name) if kind == "numeric" else c)
+            # Left unfilled, but numerics still leave as long like the rest
+            # (a column of only NaN holds no value, so it becomes null).
+            if kind == "numeric":
+                exprs.append(_present(df, name).cast("long").alias(name))
+            else:
+                exprs.append(c)
         elif kind == "numeric":
             if isinstance(dtype, (T.FloatType, T.DoubleType)):
                 filled = F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
