@@ -166,7 +166,9 @@ def train_on(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LAN
     return train(rows["text"].tolist(), rows["lang"].tolist())
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str], least_confidence: float = 0.5) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, keep: list[str], least_confidence: float = 0.5, text: str = "text"
+) -> DataFrame:
     """Predict the language of each whole text from the text alone.
 
     Returns the ``keep`` columns with lang_pred, score (its calibrated
@@ -176,12 +178,12 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], least_confi
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(text: pd.Series) -> pd.DataFrame:
+    def predict(texts: pd.Series) -> pd.DataFrame:
         learned = shared.value
-        known = np.array([_has_letter(t) for t in text], dtype=bool)
-        if not learned.languages or not len(text):
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(text), "score": 0.0, "accepted": False})
-        chance = learned.probabilities(text.tolist())
+        known = np.array([_has_letter(t) for t in texts], dtype=bool)
+        if not learned.languages or not len(texts):
+            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
+        chance = learned.probabilities(texts.tolist())
         best = chance.max(axis=1)
         names = np.array(learned.languages, dtype=object)[chance.argmax(axis=1)]
         return pd.DataFrame({
@@ -191,7 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], least_confi
         })
 
     predicted = F.pandas_udf(predict, "lang_pred string, score double, accepted boolean")
-    found = docs.select(*keep, predicted("text").alias("found"))
+    found = docs.select(*keep, predicted(text).alias("found"))
     return found.select(*keep, "found.*")
 
 

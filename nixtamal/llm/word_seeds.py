@@ -28,7 +28,8 @@ Seed = tuple[int, ...]
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
-_IN_WORD = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
+ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
+NOT_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 _PRIME = np.uint64(0x100000001B3)
 
 HITS = T.ArrayType(T.StructType([
@@ -43,11 +44,14 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts, and the index of each text's first word (one more at the end)."""
+def hash_words(texts: Sequence[bytes], in_word: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts, and the index of each text's first word (one more at the end).
+
+    ``in_word`` tells for each byte, after lower-casing A-Z, whether it belongs to a word.
+    """
     block = b" ".join(texts) + b" "
     raw = _LOWER[np.frombuffer(block, dtype=np.uint8)]
-    inside = _IN_WORD[raw]
+    inside = in_word[raw]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -93,7 +97,8 @@ def build_filter(hashes: DataFrame) -> np.ndarray:
     return packed.view(np.uint64)
 
 
-def _maybe(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def maybe_known(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Indexes of the hashes that the filter may hold."""
     a, b = _probes(hashes)
     one = np.uint64(1)
     found = np.flatnonzero((packed[a >> np.uint64(6)] >> (a & np.uint64(63))) & one)
@@ -137,7 +142,7 @@ def _row_batch(
     at, which, value = [], [], []
     for number, seed in enumerate(seeds):
         found = seed_hashes(hashes, seed, number)
-        places = np.arange(len(found)) if known is None else _maybe(known, found)
+        places = np.arange(len(found)) if known is None else maybe_known(known, found)
         text = np.searchsorted(first, places, side="right") - 1
         places = places[places + seed[-1] < first[text + 1]]  # a seed must not run into the next text
         at.append(places)
