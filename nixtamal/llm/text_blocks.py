@@ -1,10 +1,13 @@
-"""Lay the texts of an Arrow or pandas batch end to end for numpy, a few megabytes at a time."""
+"""Lay the texts of an Arrow or pandas batch end to end for numpy, a megabyte at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-BLOCK_BYTES = 4_000_000
+import pyarrow as pa
+
+BLOCK_BYTES = 1_000_000
+ROWS = 500
 
 
 def text_blocks(texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -17,3 +20,10 @@ def text_blocks(texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES) -> Itera
         held += len(text)
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
