@@ -26,12 +26,6 @@ def truncated_amount(c: Column | str) -> Column:
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).cast("long")
 
 
-def zero_if_null(c: Column | str) -> Column:
-    """Fill a missing numeric value (null or NaN) with zero, keeping its type."""
-    c = _col(c)
-    return F.coalesce(c, F.lit(0))
-
-
 def sum_ignoring_nan(c: Column | str) -> Column:
     """Sum that skips null and NaN; null when nothing is summed."""
     return F.sum(nan_to_null(c))

@@ -80,12 +80,6 @@ def erp_file_label(source: Column | str) -> Column:
     )
 
 
-def erp_file_date(source: Column | str) -> Column:
-    """Batch date of an ERP path as a ``DATE``."""
-    label = erp_file_label(source)
-    return F.when(label != "", F.to_date(label, "yyyyMMdd"))
-
-
 # DuckDB spelling of the same rules, used by the SQL statements that state
 # what several queries return.
 SQL_WHITESPACE = "||".join(f"chr({ord(ch)})" for ch in UNICODE_WHITESPACE)

@@ -41,13 +41,14 @@ def upsert_latest(
 def keep_latest_delivery(df: DataFrame, key: Sequence[str], date: str) -> DataFrame:
     """Rows whose ``date`` is the latest among the rows of their key (null keys equal).
 
-    One window over the key, a single shuffle.  Drop exact copies first (a
-    map-side combined distinct): a key's window group then holds only its
-    distinct deliveries, so even a key repeated in a third of all rows cannot
-    gather those repeats in one task.
+    The latest date of each key is an aggregate combined before the shuffle, and
+    is joined back, so that Spark can split the rows of a hot key over tasks.
     """
-    latest = F.max(date).over(Window.partitionBy(*key))
-    return df.withColumn("__latest", latest).where(F.col(date) == F.col("__latest")).drop("__latest")
+    latest = df.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(F.max(date).alias("__latest"))
+    same = F.col(date) == F.col("__latest")
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    return df.join(latest, same, "left_semi")
 
 
 def replace_keys(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -49,10 +49,3 @@ def key_membership(fact: DataFrame, dim: DataFrame, key: str, flag: str) -> Data
 def unmatched_keys(fact_keys: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Rows of ``fact_keys`` whose non-null ``key`` no ``dim`` row defines."""
     return fact_keys.where(F.col(key).isNotNull()).join(dim.select(key), key, "left_anti")
-
-
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, tuple[str, str]]]) -> DataFrame:
-    out = fact
-    for dim, key, suffixes in dims:
-        out = join_dimension(out, dim, key, "left", suffixes)
-    return out

@@ -63,11 +63,6 @@ def build_erp_cube_by_flavor(erp: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def clean_erp_sales(spark: SparkSession, root: str) -> DataFrame:
-    """ERP lines as published in the raw layer: cleaned, positive sales only."""
-    return clean_positive_erp(read_erp(spark, root))
-
-
 def monthly_sales_erp(spark: SparkSession, root: str) -> DataFrame:
     """Monthly company sales per zone and product line (the ERP cube's aggregate)."""
     return monthly_erp(read_erp(spark, root), "zone", "product_name")

@@ -63,8 +63,14 @@ def heavy_hitter_products(spark: SparkSession, root: str, min_share: float = 0.0
 
 
 def sampled_sales_total(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240601) -> DataFrame:
-    """Per-region total positive sales estimated from a Bernoulli sample of fact rows."""
-    sample = read_table(spark, root, "market_fact").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Per-region total positive sales estimated from a Bernoulli sample of fact rows.
+
+    A row is sampled by a hash of the seed, its file and its place in the file,
+    so the same table and seed give the same sample however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chosen = F.shiftrightunsigned(place, 12).cast("double") < fraction * 2**52
+    sample = read_table(spark, root, "market_fact").where(chosen)
     values = _positive_amounts_by_region(spark, root, sample)
     return values.groupBy("region").agg(
         F.count(F.lit(1)).alias("sampled_rows"), (F.sum("amount") / F.lit(fraction)).alias("estimated_sales")

@@ -61,11 +61,6 @@ def positive_facts(fact: DataFrame) -> DataFrame:
     return out.where((F.col("sales") > 0) & F.col("month_period").isNotNull())
 
 
-def fact_key_sums(fact: DataFrame) -> DataFrame:
-    """Positive facts summed per fact key (map-side combined before the shuffle)."""
-    return positive_facts(fact).groupBy(*FACT_KEY).agg(F.sum("sales").alias("sales"))
-
-
 def dimension_labels(dim: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Cleaned label tuples per dimension id, with how many rows carry each tuple."""
     return (
@@ -97,7 +92,7 @@ def label_key_sums(
     product_labels: Sequence[str] = ("product", "producer"),
     region_labels: Sequence[str] = ("region",),
 ) -> DataFrame:
-    """Join facts or fact-key sums (see :func:`fact_key_sums`) to the cleaned dimension labels."""
+    """Join facts to the cleaned dimension labels."""
     p = dimension_labels(product, "id_product", product_labels).withColumnRenamed("copies", "p_copies")
     r = dimension_labels(region, "id_region", region_labels).withColumnRenamed("copies", "r_copies")
     joined = key_sums.join(p, "id_product").join(r, "id_region")

@@ -156,20 +156,6 @@ def publish_all(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def published_report(spark: SparkSession, out_root: str, run_date: str) -> DataFrame:
-    """layer, table_name, run_date, row_count, sales_total of one run date, from the files."""
-    parts = []
-    for (layer, table), schema in PUBLISHED.items():
-        df = read_published(spark, out_root, layer, run_date, table, schema)
-        parts.append(
-            count_and_total(df, MEASURE[table]).select(
-                F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-                F.lit(run_date).alias("run_date"), "row_count", "sales_total",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def read_feeds(spark: SparkSession, root: str, feed_format: str = "parquet") -> dict[str, DataFrame]:
     """The four feeds under ``root``: Parquet tables, or the delivered CSV files.
 

@@ -101,9 +101,9 @@ def filter_positive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Raw ERP lines with a month number, zone and product line: the rows a grouping keeps."""
+    """Raw ERP lines with a year, month number, zone and product line: the rows a grouping keeps."""
     erp = month_number(spark, root)
-    return erp.where(F.col("month_period").isNotNull() & F.col("zone").isNotNull() & F.col("product_name").isNotNull())
+    return erp.dropna(subset=["year", "month_period", "zone", "product_name"])
 
 
 def project_first_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -170,8 +170,9 @@ def sort_oldest_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_newest_first(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly market aggregate newest first, every key descending."""
-    return _monthly_market(spark, root).orderBy(*[F.col(c).desc() for c in _KEY])
+    """The monthly market aggregate newest first, every key descending (region and product before producer)."""
+    order = ["year", "month_period", "region", "product", "producer", "month"]
+    return _monthly_market(spark, root).orderBy(*[F.col(c).desc() for c in order])
 
 
 def sort_report(spark: SparkSession, root: str) -> DataFrame:
@@ -187,9 +188,12 @@ def project_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, root: str) -> DataFrame:
-    """Two overlapping year ranges of the ERP feed, columns in different orders, stacked by name."""
+    """Two overlapping year ranges of the ERP feed, columns in different orders, stacked by name.
+
+    Lines without a year come with the early ones.
+    """
     erp = _erp(spark, root)
-    early = erp.where(F.col("year") <= 2019)
+    early = erp.where(F.col("year").isNull() | (F.col("year") <= 2019))
     late = erp.where(F.col("year") >= 2019).select(*reversed(erp.columns))
     return stack(early, late)
 
@@ -242,7 +246,7 @@ CLEAN_TABLE_SQL = _erp_select({
 FILTER_POSITIVE_SQL = f"SELECT * FROM ({CLEAN_TABLE_SQL}) WHERE sales > 0"
 DROP_NULL_KEYS_SQL = (
     f"SELECT * FROM ({MONTH_NUMBER_SQL}) WHERE month_period IS NOT NULL AND zone IS NOT NULL "
-    "AND product_name IS NOT NULL"
+    "AND product_name IS NOT NULL AND year IS NOT NULL"
 )
 PROJECT_FIRST_N_SQL = "SELECT * FROM erp_sales"
 RUN_DATE_STAMP_SQL = """
@@ -289,7 +293,7 @@ SORT_OLDEST_FIRST_SQL = (
 )
 SORT_NEWEST_FIRST_SQL = (
     f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY year DESC, month_period DESC, region DESC, "
-    "producer DESC, product DESC, month DESC"
+    "product DESC, producer DESC, month DESC"
 )
 SORT_REPORT_SQL = (
     f"SELECT * FROM ({MONTHLY_SALES_MARKET_SQL}) ORDER BY region DESC, product DESC, year DESC, "
@@ -297,7 +301,7 @@ SORT_REPORT_SQL = (
 )
 PROJECT_COLUMNS_SQL = f"SELECT year, month, region, product, sales FROM ({MONTHLY_SALES_MARKET_SQL})"
 UNION_ALL_SQL = """
-SELECT * FROM erp_sales WHERE year <= 2019
+SELECT * FROM erp_sales WHERE year IS NULL OR year <= 2019
 UNION ALL
 SELECT * FROM erp_sales WHERE year >= 2019
 """

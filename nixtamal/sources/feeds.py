@@ -36,12 +36,13 @@ FEEDS: dict[str, T.StructType] = {
     "erp_sales": ERP_SALES,
 }
 
-# Path patterns of the delivered CSV files below a feed root.
+# Path patterns of the delivered CSV files below a feed root.  ERP batches come
+# with any extension.
 FEED_PATTERNS: dict[str, str] = {
     "market_fact": "mx/*/fact_table/*.csv",
     "product_dim": "mx/*/product_dim/*.csv",
     "region_dim": "mx/*/region_dim/*.csv",
-    "erp_sales": "erp/mx/*/*/*/*.csv",
+    "erp_sales": "erp/mx/*/*/*/*",
 }
 
 # Delivered path of a file, as the sender names it, at the end of its full path.
@@ -69,23 +70,9 @@ def with_source(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("source", S, True)])
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, balance: bool = False) -> DataFrame:
-    """Read one feed stored as ``{root}/{name}.parquet`` (data columns plus source).
-
-    With ``balance``, a scan that yields fewer splits than the cluster has
-    cores (a small file written as one row group) is spread round-robin
-    first; a large table already has enough splits and is left as it is.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return balance_partitions(df) if balance else df
-
-
-def balance_partitions(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its scan has fewer splits than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one feed stored as ``{root}/{name}.parquet`` (data columns plus source)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_feeds(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -98,6 +85,10 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, mode: str):
         .option("header", False)
         .option("sep", ",")
         .option("encoding", "UTF-8")
+        # Quoted fields may hold line breaks.
+        .option("multiLine", True)
+        # Every field is parsed, so that a row of the wrong width is found whatever columns are asked for.
+        .option("columnPruning", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -113,10 +104,12 @@ def typed_columns(
 ) -> tuple[list, object]:
     """Convert text columns read from CSV to the declared ``schema``.
 
-    A blank numeric field is null; other numeric text is cast strictly (an
-    unparsable number fails the job), or with ``strict`` off becomes null and
-    marks the row.  With ``empty_text_as_null`` a quoted empty text field is
-    missing, as delivered feeds mean it; otherwise it stays the empty string.
+    A numeric field that is blank or one of ``MISSING_TOKENS`` is null; other
+    numeric text is cast strictly (an unparsable number fails the job), or with
+    ``strict`` off becomes null and marks the row.  Whole numbers may end in a
+    zero fraction (``2020.0``).  With ``empty_text_as_null`` a text field that is
+    empty or a missing-value token is null, as delivered feeds mean it;
+    otherwise it stays as written.
     Returns the column expressions and a boolean column marking rows with
     unparsable numbers.
     """
@@ -124,9 +117,11 @@ def typed_columns(
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            cols.append((F.when(c != "", c) if empty_text_as_null else c).alias(f.name))
+            cols.append((F.when((c != "") & ~c.isin(*MISSING_TOKENS), c) if empty_text_as_null else c).alias(f.name))
             continue
-        raw = F.when(F.trim(c) != "", c)
+        raw = F.when((F.trim(c) != "") & ~F.trim(c).isin(*MISSING_TOKENS), c)
+        if isinstance(f.dataType, T.LongType):
+            raw = F.regexp_replace(raw, r"^(\s*[+-]?\d+)\.0*\s*$", "$1")
         typed = raw.cast(f.dataType) if strict else raw.try_cast(f.dataType)
         bad = bad | (raw.isNotNull() & typed.isNull())
         cols.append(typed.alias(f.name))

@@ -52,9 +52,6 @@ def test_data_dir_is_set():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
 
 
-def test_latest_delivery_scans_facts_once(spark, sf001):
-    import re
-
+def test_latest_delivery_gathers_no_key(spark, sf001):
     text = explain(snapshots.latest_market_fact(spark, sf001))
-    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
-    assert "Window" in text and "SortMergeJoin" not in text
+    assert "Window" not in text and "Join" in text
