@@ -11,8 +11,8 @@ as frequent as common shingles, at two bytes each.
 3. The share of equal registers, corrected for chance collisions, estimates the
    similarity; pairs far below the threshold are dropped.
 4. The others are confirmed on the full shingle sets of both texts.
-5. Buckets whose members are still in different groups get new pivots, until a
-   turn brings no pair worth confirming that was not compared before.
+5. Buckets whose members are still in different groups get new pivots, until
+   two turns in a row find no new link.
 
 Groups are the connected components of the confirmed links.
 """
@@ -30,13 +30,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nixtamal.llm.storage import stored
-from nixtamal.llm.text_blocks import text_blocks
+from nixtamal.llm.text_blocks import small_batches, text_blocks
 from nixtamal.llm.word_seeds import NOT_SPACE, build_filter, hash_words, maybe_known, seed_hashes
 from nixtamal.operators.graph import linked_components
 
 BANDS, ROWS_PER_BAND = 32, 6
 REGISTERS = BANDS * ROWS_PER_BAND
 ORDERS = 8
+PIVOTS = 4
 MANTISSA_BITS = 10
 # Two unequal registers agree by chance when both leading-zero count and mantissa do.
 CHANCE = 2.0 ** -(MANTISSA_BITS + 1)
@@ -81,7 +82,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """key, text_id, n_shingles, set_a and set_b (a 128-bit digest of the set) and registers of every row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [(t or "").encode() for t in batch.column("the_text").to_pylist()]
             counts, digests, registers = [], [], []
             for part in text_blocks(texts):
@@ -155,11 +156,11 @@ def _texts_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFr
 def _pairs(buckets: DataFrame, turn: int) -> DataFrame:
     """Pair the members of each bucket with pivots of other groups.
 
-    Groups are dealt into four times as many classes each turn, and every class
-    of a bucket has one pivot.  The first turn has one pivot a bucket, which is
-    all that most need; groups that keep apart meet each other after a few turns.
+    The first turn has one pivot a bucket, which is all that most need.  After it,
+    a bucket's groups are dealt into ``PIVOTS`` classes with a pivot each, anew
+    every turn.  A turn therefore costs a fixed number of pairs for each member.
     """
-    share = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(4**turn))
+    share = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(PIVOTS if turn else 1))
     first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "group", "node")).alias("first")
     pivots = buckets.groupBy("bucket", share.alias("share")).agg(first).select(
         "bucket", F.col("first.group").alias("pivot_group"), F.col("first.node").alias("pivot")
@@ -195,6 +196,7 @@ def group_near_duplicates(
     buckets = stored(members.join(shared, "bucket"), "shared-buckets").withColumn("group", F.col("node"))
 
     links = compared = None
+    barren = 0
     for turn in itertools.count():
         pairs = _pairs(buckets, turn)
         if compared is not None:
@@ -214,6 +216,9 @@ def group_near_duplicates(
         for end in ("a", "b"):
             both = both.join(texts.toDF(f"text_{end}", f"words_{end}"), f"text_{end}")
         new = stored(both.where(_linked(shingle_words, percent)("words_a", "words_b")).select("a", "b"), "links")
+        barren = barren + 1 if new.isEmpty() else 0
+        if barren == 2:
+            break
         links = new if links is None else links.union(new)
         compared = tried.select("a", "b") if compared is None else compared.union(tried.select("a", "b"))
         groups = linked_components(links)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nixtamal.llm.text_blocks import text_blocks
+from nixtamal.llm.text_blocks import small_batches, text_blocks
 
 FILTER_BITS = 1 << 24
 Seed = tuple[int, ...]
@@ -124,7 +124,7 @@ def seed_hits(
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [(t or "").encode() for t in batch.column("the_text").to_pylist()]
             for part in text_blocks(texts):
                 hashes, first = hash_words(texts[part])
