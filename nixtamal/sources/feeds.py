@@ -119,7 +119,9 @@ def typed_columns(
         if isinstance(f.dataType, T.StringType):
             cols.append((F.when((c != "") & ~c.isin(*MISSING_TOKENS), c) if empty_text_as_null else c).alias(f.name))
             continue
-        raw = F.when((F.trim(c) != "") & ~F.trim(c).isin(*MISSING_TOKENS), c)
+        # A double can hold NaN itself.
+        missing = [t for t in MISSING_TOKENS if t.lower() != "nan" or not isinstance(f.dataType, T.DoubleType)]
+        raw = F.when((F.trim(c) != "") & ~F.trim(c).isin(*missing), c)
         if isinstance(f.dataType, T.LongType):
             raw = F.regexp_replace(raw, r"^(\s*[+-]?\d+)\.0*\s*$", "$1")
         typed = raw.cast(f.dataType) if strict else raw.try_cast(f.dataType)
