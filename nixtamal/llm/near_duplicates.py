@@ -166,7 +166,20 @@ def _pairs(buckets: DataFrame, turn: int) -> DataFrame:
         "bucket", F.col("first.group").alias("pivot_group"), F.col("first.node").alias("pivot")
     )
     paired = buckets.join(pivots, "bucket").where(F.col("group") != F.col("pivot_group"))
-    return paired.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    return paired.select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
+        F.least("group", "pivot_group").alias("group_a"), F.greatest("group", "pivot_group").alias("group_b"),
+    ).distinct()
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, group) after joining the groups that new ``links`` connect.
+
+    Only linked groups take part in the search for components, so late turns with few links are cheap.
+    """
+    merged = linked_components(links, "group_a", "group_b").toDF("group", "merged")
+    joined = groups.join(merged, "group", "left").select("node", F.coalesce("merged", "group").alias("group"))
+    return stored(joined, "groups")
 
 
 def group_near_duplicates(
@@ -193,19 +206,23 @@ def group_near_duplicates(
     ]))
     members = nodes.select("node", band.alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(members.join(shared, "bucket"), "shared-buckets").withColumn("group", F.col("node"))
+    buckets = stored(members.join(shared, "bucket"), "shared-buckets")
 
-    links = compared = None
+    groups = nodes.select("node", F.col("node").alias("group"))
+    compared = None
     barren = 0
     for turn in itertools.count():
-        pairs = _pairs(buckets, turn)
+        pairs = _pairs(buckets.join(groups, "node") if turn else buckets.withColumn("group", F.col("node")), turn)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         side = nodes.select("node", "text_id", "registers")
         for end in ("a", "b"):
             pairs = pairs.join(side.toDF(end, f"text_{end}", f"registers_{end}"), end)
         tried = stored(
-            pairs.select("a", "b", "text_a", "text_b", _likely(percent / 100)("registers_a", "registers_b").alias("likely")),
+            pairs.select(
+                "a", "b", "group_a", "group_b", "text_a", "text_b",
+                _likely(percent / 100)("registers_a", "registers_b").alias("likely"),
+            ),
             "candidate-pairs",
         )
         likely = tried.where("likely")
@@ -215,19 +232,17 @@ def group_near_duplicates(
         both = likely
         for end in ("a", "b"):
             both = both.join(texts.toDF(f"text_{end}", f"words_{end}"), f"text_{end}")
-        new = stored(both.where(_linked(shingle_words, percent)("words_a", "words_b")).select("a", "b"), "links")
-        barren = barren + 1 if new.isEmpty() else 0
-        if barren == 2:
-            break
-        links = new if links is None else links.union(new)
+        new = stored(both.where(_linked(shingle_words, percent)("words_a", "words_b")).select("group_a", "group_b"), "links")
+        if new.isEmpty():
+            barren += 1
+            if barren == 2:
+                break
+        else:
+            barren = 0
+            groups = _merge(groups, new)
         compared = tried.select("a", "b") if compared is None else compared.union(tried.select("a", "b"))
-        groups = linked_components(links)
-        buckets = (
-            buckets.drop("group").join(groups.toDF("node", "group"), "node", "left")
-            .withColumn("group", F.coalesce("group", "node"))
-        )
 
-    numbered = nodes.join(groups.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    numbered = nodes.join(groups, "node")
     smallest = numbered.groupBy("group").agg(F.min("key").alias("component_id"))
     of_set = numbered.select(*same_set, "group").join(smallest, "group").drop("group")
     return signed.select("key", *same_set).join(of_set, same_set, "left").select(
