@@ -244,6 +244,54 @@ def refresh_all(spark: SparkSession, root: str, out_root: str | None = None,
     return publish_all(spark, read_feeds(spark, root, feed_format), out_root, run_date)
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("run_date", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+])
+
+
+def published_files(spark: SparkSession, out_root: str, run_date: str) -> DataFrame:
+    """Every data file of a run date with its row count, length and SHA-256; each file is hashed by one task."""
+    parts = []
+    for (layer, table), schema in PUBLISHED.items():
+        folder = table_path(out_root, layer, run_date, table)
+
+        def relative(path: str, layer=layer, table=table):
+            name = F.element_at(F.split(path, "/"), -1)
+            return F.concat(F.lit(f"{layer}/{run_date}/{table}/"), name).alias("path")
+
+        rows = read_csv_table(spark, folder, schema).groupBy(relative("_metadata.file_path")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        files = spark.read.format("binaryFile").load(folder).select(
+            relative("path"), F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
+        )
+        parts.append(files.join(rows, "path", "left").select(
+            F.lit(run_date).alias("run_date"), F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "path",
+            F.coalesce("row_count", F.lit(0)).alias("row_count"), "size_bytes", "sha256",
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_manifest(
+    spark: SparkSession, root: str, out_root: str | None = None, run_date: str = "20210101"
+) -> DataFrame:
+    """Publish the six tables, then store a list of their files so that readers can verify the run.
+
+    The manifest is written after all tables are complete, as a table of its own
+    layer under the same run date; a rerun replaces it.
+    """
+    out_root = out_root or shared_root(spark, "manifest")
+    publish_all(spark, read_feeds(spark, root), out_root, run_date)
+    publish(published_files(spark, out_root, run_date), out_root, "manifest", run_date, "files")
+    return read_published(spark, out_root, "manifest", run_date, "files", MANIFEST_SCHEMA)
+
+
 def inventory(spark: SparkSession, out_root: str) -> DataFrame:
     """run_date, layer, table_name, row_count of every published table under ``out_root``."""
     parts = []

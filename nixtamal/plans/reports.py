@@ -287,6 +287,80 @@ def exponential_smoothing_forecast(spark: SparkSession, root: str, alpha: float
     )
 
 
+# ---------------------------------------------------------------- brands, growth and forecast quality
+
+
+def market_share_by_brand_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share of its region's monthly market sales."""
+    month = ("region", "year", "month_period")
+    labelled = labelled_fact_sums(*read_star(spark, root), ("product_brand",))
+    brands = labelled.groupBy(*month, "product_brand").agg(F.sum("sales").alias("sales"))
+    return with_group_share(brands, month, total="region_sales").select(
+        "region", "product_brand", "year", "month_period", "sales", "region_sales", "share"
+    )
+
+
+def sales_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change of each region's sales by products gained, lost, growing and declining."""
+    labelled = labelled_fact_sums(*read_star(spark, root), ("product",))
+    yearly = labelled.groupBy("region", "product", "year").agg(F.sum("sales").alias("sales"))
+    # Each year's sales also count as the previous sales of the next year, so no self-join is needed.
+    none = F.lit(None).cast("long")
+    sides = F.inline(F.array(
+        F.struct("year", "sales", none.alias("previous")),
+        F.struct((F.col("year") + 1).alias("year"), none.alias("sales"), F.col("sales").alias("previous")),
+    ))
+    both = yearly.select("region", "product", sides).groupBy("region", "product", "year").agg(
+        F.max("sales").alias("now"), F.max("previous").alias("before")
+    )
+    change = F.col("now") - F.col("before")
+
+    def total(condition, value):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    return both.groupBy("region", "year").agg(
+        F.sum("before").alias("previous_sales"),
+        total(F.col("before").isNull(), F.col("now")).alias("gained"),
+        total(F.col("now").isNull(), -F.col("before")).alias("lost"),
+        total(change > 0, change).alias("growth"),
+        total(change < 0, change).alias("decline"),
+        F.sum("now").alias("sales"),
+    ).where("previous_sales IS NOT NULL AND sales IS NOT NULL")
+
+
+def forecast_backtest(spark: SparkSession, root: str, least_months: int = 6) -> DataFrame:
+    """Error of the trend, smoothing and last-month forecasts on each series' past months.
+
+    A month is forecast from the months before it only, once there are ``least_months`` of them.
+    """
+    months = _series_months(spark, root).where("year <> 0").withColumn("t", month_index("year", "month_period"))
+    in_order = Window.partitionBy(*SERIES).orderBy("t")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Smoothing weighs a month 0.7 times as much with each month after it; the first month starts the level.
+    place = F.row_number().over(in_order)
+    months = months.withColumn("place", place).withColumn(
+        "weighted", F.when(F.col("place") == 1, 1.0).otherwise(0.3) * F.pow(F.lit(0.7), -F.col("place")) * F.col("sales")
+    )
+    known = months.select(
+        *SERIES, "t", "place", "sales",
+        F.regr_slope("sales", "t").over(earlier).alias("slope"),
+        F.avg("t").over(earlier).alias("mean_t"),
+        F.avg("sales").over(earlier).alias("mean_sales"),
+        (F.sum("weighted").over(earlier) * F.pow(F.lit(0.7), F.col("place") - 1)).alias("smoothing"),
+        F.lag("sales").over(in_order).cast("double").alias("last"),
+    ).where(F.col("place") > least_months)
+    trend = F.col("mean_sales") + F.col("slope") * (F.col("t") - F.col("mean_t"))
+    forecasts = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("method"), F.abs(F.col("sales") - value).alias("error"))
+        for name, value in (("trend", trend), ("smoothing", F.col("smoothing")), ("last", F.col("last")))
+    ]))
+    return known.select(*SERIES, "sales", forecasts).groupBy(*SERIES, "method").agg(
+        F.count(F.lit(1)).cast("int").alias("months_tested"),
+        F.avg("error").alias("mean_abs_error"),
+        (F.sum("error") / F.sum("sales")).alias("error_share"),
+    )
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _SM = f"sm AS ({SERIES_MONTHS_SQL})"
@@ -498,3 +572,49 @@ SELECT region, product, CAST(count(*) AS INTEGER) AS months_used,
        sum(CASE WHEN i = 1 THEN pow(0.7, n - i) ELSE 0.3 * pow(0.7, n - i) END * sales) AS forecast
 FROM r GROUP BY region, product
 """
+
+MARKET_SHARE_BY_BRAND_MONTH_SQL = f"""
+WITH {FACT_AMOUNTS_SQL}, g AS (
+  SELECT {sql_clean_text('r.region')} AS region, {sql_clean_text('p.product_brand')} AS product_brand, f.year,
+         CAST(f.month_period AS INTEGER) AS month_period, CAST(sum(f.amount) AS BIGINT) AS sales
+  FROM facts f JOIN product_dim p ON f.id_product = p.id_product JOIN region_dim r ON f.id_region = r.id_region
+  WHERE f.amount > 0 AND f.month_period IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, CAST(sum(sales) OVER w AS BIGINT) AS region_sales, sales / sum(sales) OVER w AS share
+FROM g WINDOW w AS (PARTITION BY region, year, month_period)
+"""
+
+SALES_GROWTH_BRIDGE_SQL = f"""
+WITH {_SM}, y AS (SELECT region, product, year, CAST(sum(sales) AS BIGINT) AS sales FROM sm GROUP BY ALL),
+n AS (SELECT region, product, year + 1 AS year, sales AS before FROM y),
+j AS (SELECT region, product, year, sales AS now, before FROM y FULL JOIN n USING (region, product, year))
+SELECT region, year, CAST(sum(before) AS BIGINT) AS previous_sales,
+       CAST(coalesce(sum(now) FILTER (before IS NULL), 0) AS BIGINT) AS gained,
+       CAST(-coalesce(sum(before) FILTER (now IS NULL), 0) AS BIGINT) AS lost,
+       CAST(coalesce(sum(now - before) FILTER (now > before), 0) AS BIGINT) AS growth,
+       CAST(coalesce(sum(now - before) FILTER (now < before), 0) AS BIGINT) AS decline,
+       CAST(sum(now) AS BIGINT) AS sales
+FROM j GROUP BY region, year HAVING count(now) > 0 AND count(before) > 0
+"""
+
+FORECAST_BACKTEST_SQL = f"""
+WITH {_SM}, s AS (
+  SELECT *, year * 12 + month_period AS t, row_number() OVER (PARTITION BY region, product ORDER BY year, month_period) AS i
+  FROM sm WHERE year <> 0
+), e AS (
+  SELECT a.region, a.product, a.t, any_value(a.sales) AS sales,
+         regr_intercept(b.sales, b.t - a.t) AS trend,
+         sum(CASE WHEN b.i = 1 THEN 1 ELSE 0.3 END * pow(0.7, a.i - 1 - b.i) * b.sales) AS smoothing,
+         arg_max(b.sales, b.t) AS last
+  FROM s a JOIN s b ON a.region = b.region AND a.product = b.product AND b.t < a.t
+  GROUP BY a.region, a.product, a.t HAVING count(*) >= 6
+), f AS (
+  SELECT region, product, sales, unnest(['trend', 'smoothing', 'last']) AS method,
+         unnest([trend, smoothing, last::DOUBLE]) AS forecast
+  FROM e
+)
+SELECT region, product, method, CAST(count(*) AS INTEGER) AS months_tested, avg(abs(sales - forecast)) AS mean_abs_error,
+       sum(abs(sales - forecast)) / sum(sales) AS error_share
+FROM f GROUP BY region, product, method
+"""

@@ -22,10 +22,11 @@ from nixtamal.functions.text import (
 )
 from nixtamal.operators.cube import series_cube
 from nixtamal.operators.snapshots import keep_latest_delivery, latest_per_key, upsert_latest, version_history
-from nixtamal.plans.market import MARKET_CUBE_COLUMNS, MONTHLY_SALES_MARKET_SQL, monthly_market
+from nixtamal.plans.market import MARKET_CUBE_COLUMNS, MONTHLY_SALES_MARKET_SQL, monthly_market, read_star, series_months
 from nixtamal.plans.refresh import PUBLISHED
 from nixtamal.sources.feeds import read_table
 from nixtamal.sources.publish import PROCESSED_LAYER, publish, read_published, run_date_label, shared_root
+from nixtamal.sources.tables import committed_versions, next_version, read_current, write_current
 
 FACT_KEY = ["year", "month", "id_region", "id_product"]
 FACT_COLUMNS = ["year", "month", "sales", "id_region", "id_product", "source"]
@@ -50,27 +51,28 @@ def cleaned_current(current: DataFrame, key: str, attrs: list[str]) -> DataFrame
     return current.select(key, *[clean_text(a).alias(a) for a in attrs], "snapshot_date")
 
 
-def write_current_table(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
-    """Persist a current-dimension table in a new folder and continue from the written copy."""
-    current.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def merge_dimension(dim: DataFrame, key: str, attrs: list[str], path: str) -> DataFrame:
+    """Merge deliveries into the current-dimension table at ``path``; returns it cleaned.
+
+    Deliveries may come in any order and more than once.
+    """
+    merged = current_dimension(dim, key, attrs, read_current(dim.sparkSession, path))
+    return cleaned_current(write_current(merged, path), key, attrs)
 
 
 # ---------------------------------------------------------------- queries
 
 
 def current_product_dim(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """One cleaned row per product id, from its latest delivery, kept as a table."""
-    current = current_dimension(read_table(spark, root, "product_dim"), "id_product", PRODUCT_ATTRS)
+    """One cleaned row per product id, from its latest delivery, merged into the table at ``table_path``."""
     path = table_path or shared_root(spark, "current_product_dim")
-    return cleaned_current(write_current_table(spark, current, path), "id_product", PRODUCT_ATTRS)
+    return merge_dimension(read_table(spark, root, "product_dim"), "id_product", PRODUCT_ATTRS, path)
 
 
 def current_region_dim(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """One cleaned row per region id, from its latest delivery, kept as a table."""
-    current = current_dimension(read_table(spark, root, "region_dim"), "id_region", REGION_ATTRS)
+    """One cleaned row per region id, from its latest delivery, merged into the table at ``table_path``."""
     path = table_path or shared_root(spark, "current_region_dim")
-    return cleaned_current(write_current_table(spark, current, path), "id_region", REGION_ATTRS)
+    return merge_dimension(read_table(spark, root, "region_dim"), "id_region", REGION_ATTRS, path)
 
 
 def product_history(product: DataFrame) -> DataFrame:
@@ -80,9 +82,40 @@ def product_history(product: DataFrame) -> DataFrame:
     return version_history(cleaned, "id_product", "snapshot_date", PRODUCT_ATTRS)
 
 
-def product_dim_history(spark: SparkSession, root: str) -> DataFrame:
-    """Change history of every product as validity intervals."""
-    return product_history(read_table(spark, root, "product_dim"))
+def extend_history(product: DataFrame, path: str) -> DataFrame:
+    """Add new product snapshots to the history table at ``path``; returns the whole history.
+
+    Each run writes the versions that it closes and the open version of every
+    product.  Versions closed earlier are never written again.  Snapshots must
+    come in date order: those up to the latest date already added are skipped.
+    """
+    spark = product.sparkSession
+    runs = committed_versions(spark, path, "open")
+    dated = _with_snapshot(product)
+    last = F.max("snapshot_date").alias("added_until")
+    if runs:
+        known = spark.read.parquet(f"{runs[-1]}/open")
+        until = known.agg(F.max("added_until")).first()[0]
+        dated = dated.where(F.col("snapshot_date") > F.lit(until))
+    added_until = dated.agg(last).first()[0]
+    if added_until is not None or not runs:
+        per_date = latest_per_key(dated, ["id_product", "snapshot_date"], ["source", *PRODUCT_ATTRS])
+        rows = per_date.select("id_product", "snapshot_date", *[clean_text(a).alias(a) for a in PRODUCT_ATTRS])
+        if runs:
+            open_rows = known.select("id_product", F.col("valid_from").alias("snapshot_date"), *PRODUCT_ATTRS)
+            rows = open_rows.unionByName(rows)
+        history = version_history(rows, "id_product", "snapshot_date", PRODUCT_ATTRS)
+        folder = next_version(runs, path)
+        history.where(~F.col("is_current")).write.parquet(f"{folder}/closed")
+        history.where("is_current").withColumn("added_until", F.lit(added_until).cast("date")).write.parquet(f"{folder}/open")
+        runs = [*runs, folder]
+    closed = spark.read.parquet(*[f"{run}/closed" for run in runs])
+    return closed.unionByName(spark.read.parquet(f"{runs[-1]}/open").drop("added_until"))
+
+
+def product_dim_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Change history of every product as validity intervals, kept in the table at ``table_path``."""
+    return extend_history(read_table(spark, root, "product_dim"), table_path or shared_root(spark, "product_dim_history"))
 
 
 def latest_facts(fact: DataFrame) -> DataFrame:
@@ -91,9 +124,45 @@ def latest_facts(fact: DataFrame) -> DataFrame:
     return keep_latest_delivery(dated, FACT_KEY, "snapshot_date").select(*FACT_COLUMNS)
 
 
-def latest_market_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Market facts with restatements applied: each key only from its latest snapshot."""
-    return latest_facts(read_table(spark, root, "market_fact"))
+def merge_facts(fact: DataFrame, path: str) -> DataFrame:
+    """Merge deliveries into the fact table at ``path``, where a later snapshot replaces the keys it holds."""
+    current = read_current(fact.sparkSession, path)
+    delivered = fact.select(*FACT_COLUMNS)
+    return write_current(latest_facts(delivered if current is None else current.unionByName(delivered)), path)
+
+
+def latest_market_fact(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Market facts with restatements applied, merged into the table at ``table_path``."""
+    return merge_facts(read_table(spark, root, "market_fact"), table_path or shared_root(spark, "latest_market_fact"))
+
+
+def _report_at(star: tuple[DataFrame, DataFrame, DataFrame], day: str) -> DataFrame:
+    """Series months of the market report as known on ``day`` (yyyyMMdd)."""
+    fact, product, region = (
+        df.where(snapshot_date("source") <= F.to_date(F.lit(day), "yyyyMMdd")) for df in star
+    )
+    return series_months(
+        latest_facts(fact),
+        current_dimension(product, "id_product", PRODUCT_ATTRS),
+        current_dimension(region, "id_region", REGION_ATTRS),
+    )
+
+
+def market_report_changes(
+    spark: SparkSession, root: str, before: str = "20201201", after: str = "20210101"
+) -> DataFrame:
+    """Monthly figures that are new, withdrawn or restated between the reports of two snapshot dates."""
+    star = read_star(spark, root)
+    key = ["region", "product", "year", "month_period"]
+    old, new = (
+        _report_at(star, day).withColumnRenamed("sales", name)
+        for day, name in ((before, "sales_before"), (after, "sales_after"))
+    )
+    kind = F.when(F.col("sales_before").isNull(), "new").when(F.col("sales_after").isNull(), "withdrawn").otherwise("restated")
+    change = F.coalesce("sales_after", F.lit(0)) - F.coalesce("sales_before", F.lit(0))
+    return old.join(new, key, "full").where(~F.col("sales_before").eqNullSafe(F.col("sales_after"))).select(
+        *key, kind.alias("kind"), "sales_before", "sales_after", change.alias("change")
+    )
 
 
 def market_cube_latest_snapshot(spark: SparkSession, root: str, out_root: str | None = None,
@@ -158,14 +227,20 @@ def dedupe_erp_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_cube_for_snapshot(spark: SparkSession, root: str, snapshot: str = "20200801") -> DataFrame:
-    """Market cube from one delivered snapshot only (a single dated folder)."""
-    marker = f"mx/{snapshot}/"
+    """Market cube of the facts in one delivered snapshot, with the dimensions as known at its date.
 
-    def one(name: str) -> DataFrame:
-        # A plain substring test is pushed down to the Parquet scan.
-        return read_table(spark, root, name).where(F.col("source").contains(marker))
+    A snapshot re-sends only some ids, so each id is taken from its latest
+    snapshot up to that date.
+    """
+    fact, product, region = read_star(spark, root)
+
+    def known(dim: DataFrame, key: str) -> DataFrame:
+        dated = _with_snapshot(dim).where(F.col("snapshot_date") <= F.to_date(F.lit(snapshot), "yyyyMMdd"))
+        return keep_latest_delivery(dated, [key], "snapshot_date")
 
-    monthly = monthly_market(one("market_fact"), one("product_dim"), one("region_dim"))
+    # The scan skips parts of the table whose sources can't start like this.
+    delivered = fact.where(F.col("source").startswith(f"mx/{snapshot}/"))
+    monthly = monthly_market(delivered, known(product, "id_product"), known(region, "id_region"))
     return series_cube(monthly, ("region", "product"), ("producer", "month"), MARKET_CUBE_COLUMNS)
 
 
@@ -255,13 +330,20 @@ FROM erp_sales
 GROUP BY year, month, country, calorie_category, flavor, zone, product_code, product_name, sales
 """
 
-MARKET_CUBE_FOR_SNAPSHOT_SQL = (
-    MONTHLY_SALES_MARKET_SQL.replace("FROM market_fact", "FROM (SELECT * FROM market_fact WHERE source LIKE '%mx/20200801/%')")
-    .replace("JOIN product_dim p", "JOIN (SELECT * FROM product_dim WHERE source LIKE '%mx/20200801/%') p")
-    .replace("JOIN region_dim r", "JOIN (SELECT * FROM region_dim WHERE source LIKE '%mx/20200801/%') r")
+
+
+def _sql_known(table: str, key: str) -> str:
+    return f"""(SELECT * FROM {table} WHERE {_SNAP} <= DATE '2020-08-01'
+      QUALIFY {_SNAP} = max({_SNAP}) OVER (PARTITION BY {key}))"""
+
+
+_SNAPSHOT_MONTHLY_SQL = (
+    MONTHLY_SALES_MARKET_SQL.replace("FROM market_fact", "FROM (SELECT * FROM market_fact WHERE source LIKE 'mx/20200801/%')")
+    .replace("JOIN product_dim p", f"JOIN {_sql_known('product_dim', 'id_product')} p")
+    .replace("JOIN region_dim r", f"JOIN {_sql_known('region_dim', 'id_region')} r")
 )
 MARKET_CUBE_FOR_SNAPSHOT_SQL = f"""
-WITH monthly AS ({MARKET_CUBE_FOR_SNAPSHOT_SQL})
+WITH monthly AS ({_SNAPSHOT_MONTHLY_SQL})
 SELECT year, month, region, product, sales,
        CAST(sum(sales) OVER (PARTITION BY region, product ORDER BY year, month_period, producer, month
                              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS sales_cumulative,
@@ -283,3 +365,26 @@ SELECT year, month, region, product, sales,
                                 ORDER BY year, month_period, producer DESC, month DESC) AS dif_vs_prev
 FROM monthly
 """
+
+
+def _sql_report_at(day: str) -> str:
+    def known(table: str) -> str:
+        return f"(SELECT * FROM {table} WHERE {_SNAP} <= DATE '{day}')"
+
+    facts = LATEST_MARKET_FACT_SQL.replace("FROM market_fact", f"FROM {known('market_fact')}")
+    monthly = (
+        MONTHLY_SALES_MARKET_SQL.replace("FROM market_fact", f"FROM ({facts})")
+        .replace("JOIN product_dim p", f"JOIN ({_sql_current(known('product_dim'), 'id_product', PRODUCT_ATTRS)}) p")
+        .replace("JOIN region_dim r", f"JOIN ({_sql_current(known('region_dim'), 'id_region', REGION_ATTRS)}) r")
+    )
+    return f"SELECT region, product, year, month_period, CAST(sum(sales) AS BIGINT) AS sales FROM ({monthly}) GROUP BY ALL"
+
+
+MARKET_REPORT_CHANGES_SQL = f"""
+WITH b AS ({_sql_report_at('2020-12-01')}), a AS ({_sql_report_at('2021-01-01')})
+SELECT region, product, year, month_period,
+       CASE WHEN b.sales IS NULL THEN 'new' WHEN a.sales IS NULL THEN 'withdrawn' ELSE 'restated' END AS kind,
+       b.sales AS sales_before, a.sales AS sales_after, coalesce(a.sales, 0) - coalesce(b.sales, 0) AS change
+FROM b FULL JOIN a USING (region, product, year, month_period)
+WHERE b.sales IS DISTINCT FROM a.sales
+"""

@@ -3,7 +3,9 @@
 Rows built inside the tests are invented for them.
 """
 
+import hashlib
 import os
+from pathlib import Path
 
 import pytest
 
@@ -99,3 +101,15 @@ def test_run_together_returns_all_results_and_raises_failures():
 
     with pytest.raises(ValueError):
         refresh.run_together({"ok": lambda: 1, "bad": boom})
+
+
+def test_manifest_lists_every_published_file(spark, odd, out_dir):
+    listed = {r.path: r for r in refresh.publish_manifest(spark, odd, out_dir, "20210101").collect()}
+    files = {str(p.relative_to(out_dir)): p.read_bytes() for layer in ("raw", "processed") for p in Path(out_dir, layer).rglob("[!._]*.csv")}
+    assert listed.keys() == files.keys()
+    for path, content in files.items():
+        assert (listed[path].size_bytes, listed[path].sha256) == (len(content), hashlib.sha256(content).hexdigest())
+    totals = {}
+    for r in listed.values():
+        totals[r.layer, r.table_name] = totals.get((r.layer, r.table_name), 0) + r.row_count
+    assert totals == {(r.layer, r.table_name): r.row_count for r in refresh.inventory(spark, out_dir).collect()}

@@ -3,8 +3,13 @@
 All deliveries below are invented for the tests.
 """
 
+from pathlib import Path
+
 from nixtamal.operators.snapshots import replace_keys, upsert_latest
-from nixtamal.plans.snapshots import PRODUCT_ATTRS, current_dimension, latest_facts, product_history
+from nixtamal.plans.snapshots import (
+    PRODUCT_ATTRS, cleaned_current, current_dimension, extend_history, latest_facts, merge_dimension, merge_facts,
+    product_history,
+)
 from nixtamal.sources.feeds import MARKET_FACT, PRODUCT_DIM, with_source
 
 NAN = float("nan")
@@ -70,3 +75,28 @@ def test_history_starts_versions_only_on_change(spark):
         ("2020-04-01", "2020-05-01", "Light", False),
         ("2020-05-01", "None", "light", True),
     ]
+
+
+def test_kept_tables_equal_a_rebuild_after_each_run(spark, out_dir):
+    products = [
+        [(1, "Regular", "A", "A", "X", "mx/20200201/product_dim/p.csv"), (2, None, "B", "B", "Y", "mx/20200201/product_dim/p.csv")],
+        [(1, "Light", "A", "A", "X", "mx/20200301/product_dim/p.csv"), (3, None, "C", "C", "Y", "mx/20200301/product_dim/p.csv")],
+        [(1, "Light", "A", "A", "X", "mx/20200401/product_dim/p.csv"), (2, "Zero", "B", "B", "Y", "mx/20200401/product_dim/p.csv")],
+    ]
+    schema = with_source(PRODUCT_DIM)
+    delivered = []
+    for rows in products:
+        delivered += rows
+        whole = spark.createDataFrame(delivered, schema)
+        current = merge_dimension(spark.createDataFrame(rows, schema), "id_product", PRODUCT_ATTRS, f"{out_dir}/current")
+        at_once = cleaned_current(current_dimension(whole, "id_product", PRODUCT_ATTRS), "id_product", PRODUCT_ATTRS)
+        assert rows_of(current) == rows_of(at_once)
+        for _ in range(2):  # a repeated run adds nothing
+            assert rows_of(extend_history(whole, f"{out_dir}/history")) == rows_of(product_history(whole))
+    closed = [rows_of(spark.read.parquet(str(run))) for run in sorted(Path(out_dir, "history").glob("*/closed"))]
+    assert [len(rows) for rows in closed] == [0, 1, 1]
+
+    items = sorted(SNAPSHOTS.items())
+    for n, item in enumerate(items):
+        merged = merge_facts(frame(spark, [item]), f"{out_dir}/facts")
+        assert rows_of(merged) == rows_of(latest_facts(frame(spark, items[:n + 1])))
