@@ -21,7 +21,7 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Infinity)$"
 
 
-def read_text_csv(spark: SparkSession, pattern: str | list[str], names: Sequence[str]) -> DataFrame:
+def read_text_csv(spark: SparkSession, pattern: str | list[str], names: Sequence[str], with_source: bool = False) -> DataFrame:
     """Header-less CSV with every column as text; missing tokens and empty fields are null."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     df = (
@@ -29,10 +29,13 @@ def read_text_csv(spark: SparkSession, pattern: str | list[str], names: Sequence
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("columnPruning", False)
         .option("mode", "FAILFAST")
         .csv(pattern)
     )
-    return df.select(*[F.when(~F.col(n).isin(*MISSING_TOKENS), F.col(n)).alias(n) for n in names])
+    lineage = [F.col("_metadata.file_path").alias("source")] if with_source else []
+    return df.select(*[F.when(~F.col(n).isin(*MISSING_TOKENS), F.col(n)).alias(n) for n in names], *lineage)
 
 
 def infer_types(df: DataFrame, feed: str) -> DataFrame:
@@ -68,3 +71,14 @@ def infer_csv_feed_types(
     spark: SparkSession, pattern: str | list[str], names: Sequence[str], feed: str
 ) -> DataFrame:
     return infer_types(read_text_csv(spark, pattern, names), feed)
+
+
+def load_undeclared_csv(spark: SparkSession, pattern: str | list[str], names: Sequence[str]) -> DataFrame:
+    """Load header-less CSV files without a declared schema, in the types found in their content.
+
+    All files decide the types together.  ``source`` is the path of each row's file.
+    """
+    text = read_text_csv(spark, pattern, names, with_source=True)
+    # One row for each column comes back.
+    kinds = {row.column_name: row.spark_type for row in infer_types(text.drop("source"), "").collect()}
+    return text.select(*[F.col(f"`{n}`").cast(kinds[n]).alias(n) for n in names], "source")
