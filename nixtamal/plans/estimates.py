@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from nixtamal.functions.numeric import sql_truncated_amount, truncated_amount
 from nixtamal.functions.text import clean_text, sql_clean_text
-from nixtamal.plans.market import MONTHLY_SALES_MARKET_SQL, monthly_market, read_star
+from nixtamal.plans.market import MONTHLY_SALES_MARKET_SQL, labelled_fact_sums, read_star
 from nixtamal.sources.feeds import read_table
 
 
 def approx_distinct_products(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products sold per region and year (HyperLogLog++)."""
-    m = monthly_market(*read_star(spark, root))
-    return m.groupBy("region", "year").agg(
+    sold = labelled_fact_sums(*read_star(spark, root), ("product",))
+    return sold.groupBy("region", "year").agg(
         F.approx_count_distinct("product", rsd).cast("double").alias("approx_products")
     )
 

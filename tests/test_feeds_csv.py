@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from nixtamal.sources.feeds import FEEDS, load_feed
-from nixtamal.sources.inference import infer_csv_feed_types
+from nixtamal.sources.inference import infer_csv_feed_types, load_undeclared_csv
 
 
 def write(root, rel, text):
@@ -76,3 +76,14 @@ def test_unparsable_number_is_reported(spark, out_dir):
         load_feed(spark, out_dir, "market_fact").collect()
     rows = load_feed(spark, out_dir, "market_fact", keep_corrupt=True).collect()
     assert [r._corrupt_record for r in rows].count(None) == 1
+
+
+def test_undeclared_feed_takes_the_types_of_all_files(spark, out_dir):
+    # Made-up rows: only the second file shows that the second column holds decimals.
+    for name, text in (("a.csv", '1,2,x\nNA,3,"two\nlines"\n'), ("b.csv", "4,2.5,\n")):
+        with open(os.path.join(out_dir, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    loaded = load_undeclared_csv(spark, f"{out_dir}/*.csv", ["n", "amount", "label"])
+    assert loaded.dtypes[:3] == [("n", "bigint"), ("amount", "double"), ("label", "string")]
+    rows = {r.amount: (r.n, r.label, os.path.basename(r.source)) for r in loaded.collect()}
+    assert rows == {2.0: (1, "x", "a.csv"), 3.0: (None, "two\nlines", "a.csv"), 2.5: (4, None, "b.csv")}
