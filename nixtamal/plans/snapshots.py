@@ -96,7 +96,8 @@ def extend_history(product: DataFrame, path: str) -> DataFrame:
     if runs:
         known = spark.read.parquet(f"{runs[-1]}/open")
         until = known.agg(F.max("added_until")).first()[0]
-        dated = dated.where(F.col("snapshot_date") > F.lit(until))
+        if until is not None:  # null after runs without any product
+            dated = dated.where(F.col("snapshot_date") > F.lit(until))
     added_until = dated.agg(last).first()[0]
     if added_until is not None or not runs:
         per_date = latest_per_key(dated, ["id_product", "snapshot_date"], ["source", *PRODUCT_ATTRS])

@@ -93,6 +93,8 @@ def test_kept_tables_equal_a_rebuild_after_each_run(spark, out_dir):
         assert rows_of(current) == rows_of(at_once)
         for _ in range(2):  # a repeated run adds nothing
             assert rows_of(extend_history(whole, f"{out_dir}/history")) == rows_of(product_history(whole))
+    extend_history(whole.limit(0), f"{out_dir}/late")
+    assert rows_of(extend_history(whole, f"{out_dir}/late")) == rows_of(product_history(whole))
     closed = [rows_of(spark.read.parquet(str(run))) for run in sorted(Path(out_dir, "history").glob("*/closed"))]
     assert [len(rows) for rows in closed] == [0, 1, 1]
 
