@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from nixtamal.llm.storage import stored
 from nixtamal.llm.word_seeds import build_filter, seed_hits
 
-# Seven of up to ten words each; every single replaced word is ignored by one of them.
-SEEDS = ((0, 1, 2, 3, 4, 5, 6), (0, 1, 3, 5, 6, 8, 9), (0, 2, 3, 4, 6, 7, 9), (0, 1, 2, 5, 7, 8, 9))
+# Seven of up to ten words each; in items of nine words or more, every single replaced word is ignored by one of them.
+SEEDS = (
+    (0, 1, 2, 3, 4, 5, 6), (0, 1, 3, 5, 6, 8, 9), (0, 2, 3, 4, 6, 7, 9), (0, 1, 2, 5, 7, 8, 9),
+    (0, 1, 4, 5, 6, 7, 8), (0, 1, 2, 3, 6, 7, 8), (0, 1, 3, 4, 5, 7, 8),
+)
 LEAST_WORDS = 13
 MISMATCH_COST = 4
 
@@ -54,7 +57,9 @@ def find_leaks(
     starts in the document, counted in words), n_matched (equal words in the
     best stretch) and n_item_words.  A stretch counts when it has
     ``least_words`` equal words, or four fifths of a shorter item, and at most
-    one word in five replaced.  Items under seven words are too short to tell;
+    one word in five replaced.  Where no stretch does, all of the item that lies
+    beside the document is held to the same rule, and n_matched counts its equal
+    words.  Items under seven words are too short to tell;
     null and empty texts match nothing; repeated rows count once.
     """
     items = stored(
@@ -84,7 +89,10 @@ def find_leaks(
     needed = F.least(F.lit(least_words), F.ceil(F.col("n_item_words") * 0.8))
     best = F.max_by(F.struct("first_word", "n_matched", "n_item_words"), F.struct("n_matched", -F.col("first_word")))
     return (
-        compared.withColumn("n_matched", _best_run(same))
+        compared.select("key", "item", "n_item_words", "first_word", F.size("beside").alias("n_beside"), same.alias("same"))
+        .withColumn("best_run", _best_run(F.col("same")))
+        .withColumn("equal", F.size(F.filter("same", lambda hit: hit)))
+        .withColumn("n_matched", F.when(F.col("best_run") >= needed, F.col("best_run")).when(5 * F.col("equal") >= 4 * F.col("n_beside"), F.col("equal")))
         .where(F.col("n_matched") >= needed)
         .groupBy("key", "item")
         .agg(best.alias("best"))

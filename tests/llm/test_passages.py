@@ -86,6 +86,15 @@ def test_leaks_survive_replaced_words_and_clean_texts_stay(spark, save_documents
     assert found[7, 1].first_word == -5
 
 
+def test_leaks_with_a_word_replaced_anywhere(spark, save_documents):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(9, 25)}
+    changed = [(n, {i}) for n in range(9, 21) for i in range(n)] + [(24, {4, 9, 14})]
+    texts = [" ".join(["before", *("other" if i in places else word for i, word in enumerate(items[n])), "after"]) for n, places in changed]
+    tests = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.document_leaks(spark, save_documents(enumerate(texts), benchmark=tests)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, (n, _) in enumerate(changed)}
+
+
 def test_benchmark_passages_of_the_given_documents_are_found(spark, sf001):
     docs = {r.doc_id: " ".join(words_of(r.text)) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     items = {r.item_id: " ".join(words_of(r.text)) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
