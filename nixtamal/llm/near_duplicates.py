@@ -7,19 +7,20 @@ as frequent as common shingles, at two bytes each.
 
 1. Texts with equal shingle sets are collapsed to one node.
 2. Bands of registers put similar nodes into common buckets.  Each member is
-   paired with one member of the bucket (a pivot), never with all of them.
+   paired with one member of the bucket (a pivot), which joins most groups.
 3. The share of equal registers, corrected for chance collisions, estimates the
    similarity; pairs far below the threshold are dropped.
 4. The others are confirmed on the full shingle sets of both texts.
-5. Buckets whose members are still in different groups get new pivots, until
-   two turns in a row find no new link.
+5. Buckets whose members are still in different groups get another pivot.
+6. Members of buckets that hold several groups even then are searched in full:
+   two texts can only be similar enough when they share one of their rarest
+   shingles, so all pairs of different groups that do are compared.
 
 Groups are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -37,11 +38,16 @@ from nixtamal.operators.graph import linked_components
 BANDS, ROWS_PER_BAND = 32, 6
 REGISTERS = BANDS * ROWS_PER_BAND
 ORDERS = 8
-PIVOTS = 4
+PIVOT_TURNS = 2
 MANTISSA_BITS = 10
 # Two unequal registers agree by chance when both leading-zero count and mantissa do.
 CHANCE = 2.0 ** -(MANTISSA_BITS + 1)
 
+# Shingles are counted in a table of fixed size, each in two places.
+COUNT_BITS = 20
+# Members of a common shingle that one task pairs with the others.
+MEMBERS_A_TASK = 256
+
 _PER_ORDER = REGISTERS // ORDERS
 _ENDS = np.arange(_PER_ORDER, dtype=np.uint64) * np.uint64((1 << 64) // _PER_ORDER)
 _ORDERS = np.random.default_rng(17).integers(1 << 63, size=ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,8 +134,9 @@ def _linked(size: int, percent: int):
     """True for texts whose full shingle sets are similar enough."""
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
         sure = []
-        for pair in zip(a, b, strict=True):
-            left, right = (shingle_set(hash_words([t.encode()], NOT_SPACE)[0], size) for t in pair)
+        sets = {t: shingle_set(hash_words([t.encode()], NOT_SPACE)[0], size) for t in {*a, *b}}
+        for one, other in zip(a, b, strict=True):
+            left, right = sets[one], sets[other]
             common = len(np.intersect1d(left, right, assume_unique=True))
             sure.append(100 * common >= percent * (len(left) + len(right) - common))
         return pd.Series(sure, dtype=bool)
@@ -137,10 +144,10 @@ def _linked(size: int, percent: int):
     return F.pandas_udf(linked, "boolean")
 
 
-def _texts_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """(text_id, text) of the wanted text_ids and a few others, each once.
+def _some_texts(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """(text_id, text) of all rows with a wanted text_id and a few others.
 
-    A filter of fixed size keeps most other texts out of the shuffle.
+    A filter of fixed size keeps most other texts out of what follows.
     """
     packed = docs.sparkSession.sparkContext.broadcast(build_filter(wanted.select(F.col("text_id").alias("hash"))))
 
@@ -150,28 +157,119 @@ def _texts_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFr
         return pd.Series(found)
 
     ids = docs.select(_text_id(key, text).alias("text_id"), F.col(text).alias("text"))
-    return ids.where(F.pandas_udf(maybe, "boolean")("text_id")).dropDuplicates(["text_id"])
+    return ids.where(F.pandas_udf(maybe, "boolean")("text_id"))
 
 
 def _pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pair the members of each bucket with pivots of other groups.
+    """Pair the members of each bucket with a pivot of another group.
 
-    The first turn has one pivot a bucket, which is all that most need.  After it,
-    a bucket's groups are dealt into ``PIVOTS`` classes with a pivot each, anew
-    every turn.  A turn therefore costs a fixed number of pairs for each member.
+    In the first turn, buckets with the same members have the same pivot, which
+    saves pairs.  After it every bucket draws its own, so a text that is still
+    apart meets as many others as it has buckets.
     """
-    share = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(PIVOTS if turn else 1))
-    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "group", "node")).alias("first")
-    pivots = buckets.groupBy("bucket", share.alias("share")).agg(first).select(
+    draw = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.xxhash64("node")
+    pivots = buckets.groupBy("bucket").agg(F.min(F.struct(draw, "group", "node")).alias("first")).select(
         "bucket", F.col("first.group").alias("pivot_group"), F.col("first.node").alias("pivot")
     )
     paired = buckets.join(pivots, "bucket").where(F.col("group") != F.col("pivot_group"))
-    return paired.select(
-        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-        F.least("group", "pivot_group").alias("group_a"), F.greatest("group", "pivot_group").alias("group_b"),
+    return _in_order(paired, "node", "group", "pivot", "pivot_group")
+
+
+def _in_order(pairs: DataFrame, node: str, group: str, other: str, other_group: str) -> DataFrame:
+    return pairs.select(
+        F.least(node, other).alias("a"), F.greatest(node, other).alias("b"),
+        F.least(group, other_group).alias("group_a"), F.greatest(group, other_group).alias("group_b"),
     ).distinct()
 
 
+def _count_places(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (shingles & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64), (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _sets_of(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """First row and shingle sets of each block of texts."""
+    texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+    for part in text_blocks(texts):
+        hashes, first = hash_words(texts[part], NOT_SPACE)
+        yield part.start, [shingle_set(hashes[i:j], size) for i, j in zip(first[:-1], first[1:], strict=True)]
+
+
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How many texts have the shingles of each place of the count table."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in small_batches(batches):
+            for _, sets in _sets_of(batch, size):
+                for places in _count_places(np.concatenate(sets)):
+                    found, times = np.unique(places, return_counts=True)
+                    counts[found] += times
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
+
+    rows = texts.mapInArrow(scan, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    rows = rows.select(F.col("place").cast("int"), F.least("n", F.lit((1 << 31) - 1)).cast("int").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
+    counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(text_id, shingle, rest) of the rarest shingles of each text.
+
+    Shingles are put in one order for all texts, rare ones first; ``rest`` counts
+    those from this one to the last.  Similar texts share ``percent`` per cent of
+    the larger set, so the first one they share has at least that many left.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, size))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for start, sets in _sets_of(batch, size):
+                rare, rests = [], []
+                for shingles in sets:
+                    low, high = _count_places(shingles)
+                    order = np.lexsort((shingles, np.minimum(counts.value[low], counts.value[high])))
+                    rest = np.arange(len(shingles), 0, -1)
+                    rest = rest[100 * rest >= percent * len(shingles)]
+                    rare.append(shingles[order[:len(rest)]])
+                    rests.append(rest)
+                rows = np.repeat(np.arange(start, start + len(sets)), [len(rest) for rest in rests])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_id").take(pa.array(rows)), pa.array(np.concatenate(rare).view(np.int64)),
+                     pa.array(np.concatenate(rests).astype(np.int64))],
+                    names=["text_id", "shingle", "rest"],
+                )
+
+    return texts.mapInArrow(scan, "text_id long, shingle long, rest long").distinct()
+
+
+def _all_pairs(unfinished: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of ``unfinished`` nodes in different groups that can be similar enough.
+
+    Every pair of different groups has an end outside the largest group of the
+    shingle, so the members of that group are never paired with each other.
+    """
+    members = stored(
+        _rare_shingles(texts, size, percent).join(unfinished, "text_id").select("shingle", "rest", "node", "group", "n_shingles"),
+        "rare-shingles",
+    )
+    by_group = members.groupBy("shingle", "group").count()
+    spread = by_group.groupBy("shingle").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"),
+        F.ceil(F.sum("count") / MEMBERS_A_TASK).cast("int").alias("parts"),
+    ).where("groups > 1").drop("groups")
+    shared = stored(members.join(spread, "shingle").withColumn("outside", F.col("group") != F.col("largest")), "shared-shingles")
+    one = shared.where("outside").select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        *[F.col(name).alias(f"one_{name}") for name in ("rest", "node", "group", "n_shingles")],
+    )
+    other = shared.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    enough = (100 + percent) * F.least("rest", "one_rest") >= percent * (F.col("n_shingles") + F.col("one_n_shingles"))
+    once = ~F.col("outside") | (F.col("one_node") < F.col("node"))
+    paired = one.join(other, ["shingle", "part"]).where((F.col("group") != F.col("one_group")) & once & enough)
+    return _in_order(paired, "node", "group", "one_node", "one_group")
+
+
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     """(node, group) after joining the groups that new ``links`` connect.
 
@@ -210,9 +308,19 @@ def group_near_duplicates(
 
     groups = nodes.select("node", F.col("node").alias("group"))
     compared = None
-    barren = 0
-    for turn in itertools.count():
-        pairs = _pairs(buckets.join(groups, "node") if turn else buckets.withColumn("group", F.col("node")), turn)
+    for turn in range(PIVOT_TURNS + 1):
+        grouped = buckets.join(groups, "node")
+        if turn < PIVOT_TURNS:
+            pairs = _pairs(grouped, turn)
+        else:
+            several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+            open_nodes = buckets.join(several, "bucket").select("node").distinct()
+            unfinished = stored(
+                nodes.join(open_nodes, "node").join(groups, "node").select("node", "text_id", "n_shingles", "group"), "unfinished"
+            )
+            if unfinished.isEmpty():
+                break
+            pairs = _all_pairs(unfinished, _some_texts(docs, key, text, unfinished), shingle_words, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         side = nodes.select("node", "text_id", "registers")
@@ -225,22 +333,18 @@ def group_near_duplicates(
             ),
             "candidate-pairs",
         )
+        compared = tried.select("a", "b") if compared is None else compared.union(tried.select("a", "b"))
         likely = tried.where("likely")
-        if turn and likely.isEmpty():
-            break
-        texts = _texts_of(docs, key, text, likely.select(F.explode(F.array("text_a", "text_b")).alias("text_id")))
+        if likely.isEmpty():
+            continue
+        wanted = likely.select(F.explode(F.array("text_a", "text_b")).alias("text_id"))
+        texts = _some_texts(docs, key, text, wanted).dropDuplicates(["text_id"])
         both = likely
         for end in ("a", "b"):
             both = both.join(texts.toDF(f"text_{end}", f"words_{end}"), f"text_{end}")
         new = stored(both.where(_linked(shingle_words, percent)("words_a", "words_b")).select("group_a", "group_b"), "links")
-        if new.isEmpty():
-            barren += 1
-            if barren == 2:
-                break
-        else:
-            barren = 0
+        if not new.isEmpty():
             groups = _merge(groups, new)
-        compared = tried.select("a", "b") if compared is None else compared.union(tried.select("a", "b"))
 
     numbered = nodes.join(groups, "node")
     smallest = numbered.groupBy("group").agg(F.min("key").alias("component_id"))

@@ -69,6 +69,22 @@ def test_many_near_copies_and_short_texts(spark, save_documents):
     assert groups_of(spark, folder) == plain_groups(dict(enumerate(texts)), 3, 85)
 
 
+def test_links_among_many_texts_of_one_template(spark, save_documents):
+    # Texts made up for the test: all share a template and are just too different, except for one partner each.
+    rng = random.Random(3)
+    template = [f"w{i}" for i in range(400)]
+    texts = []
+    for pair in range(200):
+        places = rng.sample(range(1, 99), 13)
+        for side in (places[:8], places[:3] + places[8:]):
+            copy = list(template)
+            for i in side:
+                copy[4 * i] = f"own{pair}" if i in places[:3] else f"own{len(texts)}"
+            texts.append(" ".join(copy))
+    folder = save_documents(enumerate(texts))
+    assert groups_of(spark, folder) == {i: (398, i - i % 2) for i in range(400)}
+
+
 def test_estimates_are_close():
     rng = random.Random(2)
     for share in (0.3, 0.85):
