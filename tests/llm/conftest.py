@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -37,3 +38,8 @@ def odd_folder(save_documents):
 @pytest.fixture(scope="session")
 def empty_folder(save_documents):
     return save_documents([])
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
