@@ -45,6 +45,7 @@ CHANCE = 2.0 ** -(MANTISSA_BITS + 1)
 
 # Shingles are counted in a table of fixed size, each in two places.
 COUNT_BITS = 20
+PLACES_PACKED = 1 << 14
 # Members of a common shingle that one task pairs with the others.
 MEMBERS_A_TASK = 256
 
@@ -195,7 +196,10 @@ def _sets_of(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, list[np.nd
 
 
 def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How many texts have the shingles of each place of the count table."""
+    """How common the shingles of each place of the count table are, one byte each: four steps for a doubling.
+
+    Spark packs the table, so the driver gets one byte for each place and no rows.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in small_batches(batches):
@@ -206,11 +210,18 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
         places = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
 
-    rows = texts.mapInArrow(scan, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    rows = rows.select(F.col("place").cast("int"), F.least("n", F.lit((1 << 31) - 1)).cast("int").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
-    counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    def pack(rows: pa.Table) -> pa.Table:
+        places, counts = (rows.column(name).to_numpy() for name in ("place", "n"))
+        steps = np.zeros(PLACES_PACKED, dtype=np.uint8)
+        steps[places % PLACES_PACKED] = np.minimum(1 + 4 * np.log2(counts), 255)
+        return pa.table({"first": [places[0] // PLACES_PACKED * PLACES_PACKED], "steps": pa.array([steps.tobytes()], pa.binary())})
+
+    counted = texts.mapInArrow(scan, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    packed = counted.groupBy(F.expr(f"place div {PLACES_PACKED}")).applyInArrow(pack, "first long, steps binary")
+    common = np.zeros(1 << COUNT_BITS, dtype=np.uint8)
+    for row in packed.collect():
+        common[row["first"]:row["first"] + PLACES_PACKED] = np.frombuffer(row["steps"], dtype=np.uint8)
+    return common
 
 
 def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
