@@ -28,7 +28,7 @@ def column_kind(dtype: T.DataType) -> str:
     return "other"
 
 
-def _present(df: DataFrame, name: str) -> Column:
+def present(df: DataFrame, name: str) -> Column:
     """The column with NaN taken as missing, for counting values."""
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
@@ -39,7 +39,7 @@ def _present(df: DataFrame, name: str) -> Column:
 def value_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row holding, for each column, how many rows carry a value (NaN excluded)."""
     cols = list(columns) if columns is not None else df.columns
-    return df.agg(*[F.count(_present(df, c)).alias(c) for c in cols])
+    return df.agg(*[F.count(present(df, c)).alias(c) for c in cols])
 
 
 def columns_with_values(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str, bool]:
@@ -50,7 +50,7 @@ def columns_with_values(df: DataFrame, columns: Iterable[str] | None = None) ->
 
 def profile_values(df: DataFrame) -> tuple[int, dict[str, bool]]:
     """Row count and which columns hold a value, from one aggregate over ``df``."""
-    aggs = [F.count(_present(df, c)).alias(c) for c in df.columns]
+    aggs = [F.count(present(df, c)).alias(c) for c in df.columns]
     row = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs).first()
     return row["__rows"], {c: row[c] > 0 for c in df.columns}
 
@@ -96,7 +96,7 @@ def clean_columns(
             # Left unfilled, but numerics still leave as long like the rest
             # (a column of only NaN holds no value, so it becomes null).
             if kind == "numeric":
-                exprs.append(_present(df, name).cast("long").alias(name))
+                exprs.append(present(df, name).cast("long").alias(name))
             else:
                 exprs.append(c)
         elif kind == "numeric":
@@ -143,7 +143,7 @@ def _empty_condition(df: DataFrame, lineage: str) -> Column:
     data_cols = [c for c in df.columns if c != lineage]
     cond = F.lit(True)
     for c in data_cols:
-        cond = cond & _present(df, c).isNull()
+        cond = cond & present(df, c).isNull()
     return cond
 
 
@@ -167,7 +167,7 @@ def null_profile(df: DataFrame, feed: str) -> DataFrame:
     Returns feed, column_name, row_count, null_count; one row per column.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(_present(df, c).isNull()).alias(c) for c in df.columns]
+    aggs += [F.count_if(present(df, c).isNull()).alias(c) for c in df.columns]
     counts = df.agg(*aggs)
     entries = [
         F.struct(

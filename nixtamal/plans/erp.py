@@ -8,6 +8,8 @@ reduced before the shuffle and never lands in one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,13 @@ def clean_positive_erp(erp: DataFrame, *, check_all_null: bool = True) -> DataFr
     return keep_positive(clean_table(erp, check_all_null=check_all_null))
 
 
-def positive_lines(erp: DataFrame, *labels: str) -> DataFrame:
-    """Cleaned year, month, month_period, long sales and the cleaned ``labels``.
+def positive_lines(erp: DataFrame, *labels: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned year, month, month_period, long sales, the cleaned ``labels`` and the columns to ``keep`` as they are.
 
     Only lines with a valid month and sales above zero are kept.
     """
     out = erp.select(
+        *keep,
         F.coalesce("year", F.lit(0)).cast("long").alias("year"),
         strip_ws("month").alias("month"),
         *[clean_text(c).alias(c) for c in labels],
@@ -44,9 +47,9 @@ def positive_lines(erp: DataFrame, *labels: str) -> DataFrame:
     return out.where((F.col("sales") > 0) & F.col("month_period").isNotNull())
 
 
-def monthly_erp(erp: DataFrame, *labels: str) -> DataFrame:
-    keys = ["year", "month", "month_period", *labels]
-    return monthly_sum(positive_lines(erp, *labels), keys).select(*keys, "sales")
+def monthly_erp(erp: DataFrame, *labels: str, keep: Sequence[str] = ()) -> DataFrame:
+    keys = [*keep, "year", "month", "month_period", *labels]
+    return monthly_sum(positive_lines(erp, *labels, keep=keep), keys).select(*keys, "sales")
 
 
 def build_erp_cube(erp: DataFrame) -> DataFrame:

@@ -43,14 +43,15 @@ def read_star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Dat
     return tuple(read_table(spark, root, n) for n in ("market_fact", "product_dim", "region_dim"))
 
 
-def positive_facts(fact: DataFrame) -> DataFrame:
-    """Fact rows fit for the cube, one per input row.
+def positive_facts(fact: DataFrame, *keep: str) -> DataFrame:
+    """Fact rows fit for the cube, one per input row, with the columns to ``keep`` as they are.
 
     year and ids null become 0; month is stripped and must be a valid
     abbreviation (month_period is its number); sales becomes a long amount,
     truncated toward zero, and must be above zero.
     """
     out = fact.select(
+        *keep,
         F.coalesce("year", F.lit(0)).cast("long").alias("year"),
         strip_ws("month").alias("month"),
         truncated_amount("sales").alias("sales"),

@@ -335,7 +335,7 @@ CLEAN_PRODUCT_DIM_SQL = _sql_clean_select("product_dim")
 CLEAN_REGION_DIM_SQL = _sql_clean_select("region_dim")
 
 
-def _refresh_sql(run_date: str) -> str:
+def refresh_sql(run_date: str) -> str:
     parts = [
         f"SELECT 'raw' AS layer, 'market_fact' AS table_name, '{run_date}' AS run_date, count(*) AS row_count, "
         f"CAST(sum(sales) AS BIGINT) AS sales_total FROM ({CLEAN_MARKET_FACT_SQL})",
@@ -349,8 +349,8 @@ def _refresh_sql(run_date: str) -> str:
 
 
 # The refresh report for a run on the current date.
-REFRESH_ALL_SQL = _refresh_sql(run_date_label())
+REFRESH_ALL_SQL = refresh_sql(run_date_label())
 
 RERUN_SAME_DAY_SQL = "\nUNION ALL\n".join(
-    f"SELECT run_date, layer, table_name, row_count FROM ({_refresh_sql(day)})" for day in ("20210101", "20210102")
+    f"SELECT run_date, layer, table_name, row_count FROM ({refresh_sql(day)})" for day in ("20210101", "20210102")
 )

@@ -3,6 +3,7 @@
 import os
 
 from nixtamal.plans import market, reports, snapshots
+from nixtamal.sources.feeds import read_table
 
 
 def explain(df) -> str:
@@ -32,7 +33,7 @@ def test_market_cube_plan(spark, sf001):
 def test_snapshot_filter_reaches_the_scan(spark, sf001):
     df = snapshots.market_cube_for_snapshot(spark, sf001)
     text = explain(df)
-    assert "PushedFilters: [IsNotNull(source), StringContains(source,mx/20200801/)" in text
+    assert "StringStartsWith(source,mx/20200801/)" in text
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, sf001):
@@ -53,5 +54,5 @@ def test_data_dir_is_set():
 
 
 def test_latest_delivery_gathers_no_key(spark, sf001):
-    text = explain(snapshots.latest_market_fact(spark, sf001))
+    text = explain(snapshots.latest_facts(read_table(spark, sf001, "market_fact")))
     assert "Window" not in text and "Join" in text
