@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def month_index(year: str = "year", month_period: str = "month_period") -> Column:
-    return F.col(year) * 12 + F.col(month_period)
+def month_index(year: Column | str = "year", month_period: Column | str = "month_period") -> Column:
+    year, month = (F.col(c) if isinstance(c, str) else c for c in (year, month_period))
+    return year * 12 + month
 
 
 def period_label(index: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nixtamal.functions.numeric import sql_nan_to_null, sum_ignoring_nan
+from nixtamal.functions.numeric import sql_nan_to_null, sql_truncated_amount, sum_ignoring_nan
 from nixtamal.functions.text import (
     clean_text,
     month_number,
@@ -21,8 +21,9 @@ from nixtamal.functions.text import (
     strip_ws,
 )
 from nixtamal.operators.cube import series_cube
+from nixtamal.operators.series import month_index
 from nixtamal.operators.snapshots import keep_latest_delivery, latest_per_key, upsert_latest, version_history
-from nixtamal.plans.market import MARKET_CUBE_COLUMNS, MONTHLY_SALES_MARKET_SQL, monthly_market, read_star, series_months
+from nixtamal.plans.market import MARKET_CUBE_COLUMNS, MONTHLY_SALES_MARKET_SQL, monthly_market, positive_facts, read_star, series_months
 from nixtamal.plans.refresh import PUBLISHED
 from nixtamal.sources.feeds import read_table
 from nixtamal.sources.publish import PROCESSED_LAYER, publish, read_published, run_date_label, shared_root
@@ -137,6 +138,33 @@ def latest_market_fact(spark: SparkSession, root: str, table_path: str | None =
     return merge_facts(read_table(spark, root, "market_fact"), table_path or shared_root(spark, "latest_market_fact"))
 
 
+def sales_as_labelled_then(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly market sales under the product labels that were valid when the month was reported.
+
+    A month is reported on the first day of the next one.  Each fact takes the
+    last version of its product that had started by then, or the first version
+    if all are younger.  The versions of a product are kept in one row, so a
+    monthly sum meets one row of its product and not each version.
+    """
+    fact, product, region = read_star(spark, root)
+    dated = positive_facts(latest_facts(fact).where("year <> 0"))
+    keys = ["year", "month_period", "id_region", "id_product"]
+    sums = dated.groupBy(*keys).agg(F.sum("sales").alias("sales"))
+
+    labels = ["calorie_category", "product", "producer"]
+    # The first report month at whose start a version is valid.
+    since = month_index(F.year("valid_from"), F.month("valid_from")) + (F.dayofmonth("valid_from") > 1).cast("int")
+    versions = product_history(product).groupBy("id_product").agg(
+        F.sort_array(F.collect_list(F.struct(since.alias("since"), "valid_from", *labels))).alias("versions")
+    )
+    started = F.filter("versions", lambda version: version["since"] <= month_index() + 1)
+    valid = F.get("versions", F.greatest(F.size(started) - 1, F.lit(0)))
+    regions = cleaned_current(current_dimension(region, "id_region", REGION_ATTRS), "id_region", REGION_ATTRS)
+    labelled = sums.join(versions, "id_product").join(regions.select("id_region", "region"), "id_region").withColumn("valid", valid)
+    groups = ["year", "month_period", "region", *labels]
+    return labelled.select(*groups[:3], *[f"valid.{name}" for name in labels], "sales").groupBy(*groups).agg(F.sum("sales").alias("sales"))
+
+
 def _report_at(star: tuple[DataFrame, DataFrame, DataFrame], day: str) -> DataFrame:
     """Series months of the market report as known on ``day`` (yyyyMMdd)."""
     fact, product, region = (
@@ -389,3 +417,20 @@ SELECT region, product, year, month_period,
 FROM b FULL JOIN a USING (region, product, year, month_period)
 WHERE b.sales IS DISTINCT FROM a.sales
 """
+
+SALES_AS_LABELLED_THEN_SQL = f"""
+WITH facts AS (
+  SELECT year, {sql_month_number(sql_strip("month"))} AS month_period, coalesce(id_region, 0) AS id_region,
+         coalesce(id_product, 0) AS id_product, {sql_truncated_amount("sales")} AS sales
+  FROM ({LATEST_MARKET_FACT_SQL}) WHERE year IS NOT NULL AND year <> 0
+), reported AS (
+  SELECT *, make_date(year, month_period, 1) + INTERVAL 1 MONTH AS day FROM facts WHERE month_period IS NOT NULL AND sales > 0
+), versions AS (
+  SELECT *, row_number() OVER (PARTITION BY id_product ORDER BY valid_from) AS number FROM ({PRODUCT_DIM_HISTORY_SQL})
+)
+SELECT f.year, f.month_period, r.region, v.calorie_category, v.product, v.producer, CAST(sum(f.sales) AS BIGINT) AS sales
+FROM reported f JOIN ({CURRENT_REGION_DIM_SQL}) r USING (id_region)
+JOIN versions v ON v.id_product = f.id_product AND (v.valid_to IS NULL OR v.valid_to > f.day)
+                   AND (v.valid_from <= f.day OR v.number = 1)
+GROUP BY ALL
+"""
