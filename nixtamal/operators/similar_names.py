@@ -1,11 +1,11 @@
 """Match names typed by hand to known names within a few edits, without comparing all pairs.
 
-Two names at most ``EDITS`` edits apart share nearly all their three-letter
-pieces, because an edit changes three of them at most.  When the pieces of both
-are put in one order, rare ones first, one of the first seven must be shared, so
-only names that share such a piece are compared.  Names of up to eight letters may
-share none; they are found by the texts that remain when up to two letters are
-left out.
+An edit changes at most three of the three-letter pieces of a name, so at most
+six different pieces of a name are missing from another one two edits away.  When
+the pieces of both are put in one order, rare ones first, the first that they share
+is therefore among the first seven of each, and only names that share such a piece
+are compared.  Names of six pieces or fewer may share none; they are found by the
+texts that remain when up to two letters are left out.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from nixtamal.functions.text import collapse_ws
 EDITS = 2
 PIECE = 3
 FIRST_PIECES = EDITS * PIECE + 1
-SHORT = EDITS * PIECE + PIECE - 1
 
 
 def comparable(name: Column | str) -> Column:
@@ -29,11 +28,9 @@ def comparable(name: Column | str) -> Column:
 
 
 def _pieces(form: Column) -> Column:
-    """Pieces of a longer name; repeated ones are numbered."""
-    starts = F.sequence(F.lit(1), F.char_length(form) - PIECE + 1)
-    cut = F.transform(starts, lambda i: F.substr(form, i, F.lit(PIECE)))
-    numbered = F.transform(cut, lambda piece, i: F.concat(piece, F.size(F.filter(F.slice(cut, 1, i + 1), lambda p: p == piece))))
-    return F.when(F.char_length(form) >= PIECE, numbered).otherwise(F.array().cast("array<string>"))
+    """The different pieces of a name."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(form) - PIECE + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substr(form, i, F.lit(PIECE))))
 
 
 def _without_letters(form: Column) -> Column:
@@ -48,18 +45,16 @@ def _without_letters(form: Column) -> Column:
     return F.array_distinct(F.concat(F.array(form), one, less(one)))
 
 
-def _rare_pieces(forms: DataFrame, common: DataFrame) -> DataFrame:
-    """(form, digits, key) of the pieces that stand first; those no known name has are the rarest."""
+def _keys(forms: DataFrame, common: DataFrame) -> DataFrame:
+    """(form, digits, key): what two names share when they are near; pieces that no known name has are the rarest."""
     pieces = forms.select("form", "digits", F.explode(_pieces(F.col("form"))).alias("piece"))
     ranked = pieces.join(common, "piece", "left").groupBy("form", "digits").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "piece"))), 1, FIRST_PIECES).alias("first")
+        F.sort_array(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "piece"))).alias("pieces")
     )
-    return ranked.select("form", "digits", F.explode("first.piece").alias("key"))
-
-
-def _keys(forms: DataFrame, common: DataFrame) -> DataFrame:
-    short = forms.where(F.char_length("form") <= SHORT).select("form", "digits", F.explode(_without_letters(F.col("form"))).alias("key"))
-    return _rare_pieces(forms, common).unionByName(short.withColumn("key", F.concat(F.lit("-"), "key")))
+    first = F.slice("pieces.piece", 1, FIRST_PIECES)
+    left = F.transform(_without_letters(F.col("form")), lambda text: F.concat(F.lit("-"), text))
+    keys = F.when(F.size("pieces") < FIRST_PIECES, F.concat(first, left)).otherwise(first)
+    return ranked.select("form", "digits", F.explode(keys).alias("key"))
 
 
 def closest_names(typed: DataFrame, known: DataFrame) -> DataFrame:
