@@ -2,9 +2,9 @@
 
 A text is the mean of the embeddings of its subwords (three- and four-byte
 pieces of lower-cased words with their edges, hashed into a fixed number of
-buckets), followed by a linear softmax.  Both layers are learned together by
-stochastic gradient descent in numpy on a bounded sample of labelled texts; a
-part of the sample is kept out to set the temperature, so that scores are
+buckets), followed by a linear softmax.  Tasks count the subwords of a bounded
+number of labelled texts, each read whole.  From these counts, both layers are
+learned together by stochastic gradient descent in numpy; a part of the sample is kept out to set the temperature, so that scores are
 probabilities and a prediction more likely wrong than right can be rejected.
 
 Because the output layer is linear, each bucket's embedding is multiplied with
@@ -13,20 +13,22 @@ it once after training.  Tasks then only add up a few numbers per subword.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nixtamal.llm.text_blocks import text_blocks
+from nixtamal.llm.words import unit_interval
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_BYTES = 20_000
 
 # Bytes of lower-cased UTF-8 text: letters stay, everything else in ASCII is an edge of a word.
 _LETTER = np.zeros(256, dtype=bool)
@@ -91,25 +93,34 @@ class LanguageModel:
         return _softmax((means + self.bias) / self.temperature)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 100.0, seed: int = 7) -> LanguageModel:
-    """Learn embeddings and output layer; every fifth text only calibrates."""
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text's subwords and how often each occurs."""
+    found = 0
+    raw = _prepared(text)
+    # A piece at a time; three bytes more complete the subwords that start at its end.
+    for start in range(0, len(raw), 1_000_000):
+        block = raw[start:start + 1_000_003]
+        for buckets in _subwords(block):
+            found = found + np.bincount(buckets[:1_000_000], minlength=BUCKETS)
+    found[0] = 0
+    buckets = np.flatnonzero(found)
+    return buckets, found[buckets]
+
+
+def train(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 6, rate: float = 100.0, seed: int = 7) -> LanguageModel:
+    """Learn embeddings and output layer from the subword counts of texts; every fifth text only calibrates."""
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((0, BUCKETS), np.float32), np.zeros(0), 1.0)
     known = {language: i for i, language in enumerate(languages)}
     y = np.array([known[label] for label in labels])
-    bags = []
-    for text in texts:
-        found = np.bincount(np.concatenate(_subwords(_prepared(text))), minlength=BUCKETS)
-        found[0] = 0
-        buckets = np.flatnonzero(found)
-        bags.append((buckets, found[buckets] / max(1, found.sum())))
+    bags = [(buckets, times / max(1, times.sum())) for buckets, times in counts]
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     output = rng.normal(0, 0.1, (DIMENSIONS, len(languages)))
     bias = np.zeros(len(languages))
-    order = np.arange(len(texts))
-    learn = order[order % 5 != 4] if len(texts) >= 50 else order
+    order = np.arange(len(counts))
+    learn = order[order % 5 != 4] if len(counts) >= 50 else order
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(learn):
@@ -141,29 +152,35 @@ def _fit_temperature(scores: np.ndarray, y: np.ndarray) -> float:
 
 
 def train_on(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Train on up to ``per_language`` labelled rows of each language, picked by a hash of their id.
+    """Train on about ``per_language`` labelled rows of each language, picked by a hash of id and text.
 
-    ``docs`` has doc_id, text and lang.  Only rows where ``usable`` holds, with
-    text and label, can be picked.  Training reads up to ``SAMPLE_BYTES``
-    characters of each picked text; predictions always read whole texts.
+    ``docs`` has doc_id, text and lang.  Only rows where ``usable`` holds, with a
+    label and a letter in the text, can be picked.
     """
-    place = Window.partitionBy("lang").orderBy("hash", "doc_id")
-    picked = (
-        docs.where(usable & F.col("lang").isNotNull())
-        .select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
-        .withColumn("place", F.row_number().over(place))
-        .where(F.col("place") <= per_language)
-        .select("doc_id")
-    )
-    rows = (
-        docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .join(picked, "doc_id", "left_semi")
-        .select("doc_id", "lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-        .toPandas()
-        .sort_values(["doc_id", "lang", "text"])
-    )
-    rows = rows[rows["text"].map(_has_letter).astype(bool)].sample(frac=1.0, random_state=3)
-    return train(rows["text"].tolist(), rows["lang"].tolist())
+    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return train([], [])
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
+    picked = labelled.where(unit_interval(F.xxhash64("doc_id", "text")) < shares[F.col("lang")]).select("doc_id", "lang", "text")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch[batch["text"].map(_has_letter).astype(bool)]
+            found = [subword_counts(text) for text in rows["text"]]
+            yield pd.DataFrame({
+                "place": [crc32(text.encode()) for text in rows["text"]], "lang": rows["lang"].to_numpy(),
+                "buckets": [buckets.astype("<u4").tobytes() for buckets, _ in found],
+                "times": [times.astype("<i8").tobytes() for _, times in found],
+            })
+
+    rows = picked.mapInPandas(count, "place long, lang string, buckets binary, times binary").toPandas()
+    rows = rows.sort_values(["place", "lang", "buckets"])
+    bags = [
+        (np.frombuffer(buckets, "<u4"), np.frombuffer(times, "<i8"))
+        for buckets, times in zip(rows["buckets"], rows["times"], strict=True)
+    ]
+    return train(bags, rows["lang"].tolist())
 
 
 def identify(
@@ -172,8 +189,10 @@ def identify(
     """Predict the language of each whole text from the text alone.
 
     Returns the ``keep`` columns with lang_pred, score (its calibrated
-    probability) and accepted (the score reaches ``least_confidence``).  Texts that are null or have no letter get
-    ``und`` with score 0 and are not accepted.
+    probability) and accepted (the score reaches ``least_confidence``).  Texts that
+    are null or have no letter get ``und`` with score 0 and are not accepted.  A model
+    that learned no language rejects nothing else: all texts with letters get ``und``
+    and are accepted.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -182,7 +201,7 @@ def identify(
         learned = shared.value
         known = np.array([_has_letter(t) for t in texts], dtype=bool)
         if not learned.languages or not len(texts):
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
+            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": known})
         chance = learned.probabilities(texts.tolist())
         best = chance.max(axis=1)
         names = np.array(learned.languages, dtype=object)[chance.argmax(axis=1)]

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from nixtamal.llm import language, main_text
 
@@ -22,11 +23,24 @@ def test_texts_without_letters_have_no_language(spark, odd_folder, empty_folder)
     assert language.document_languages(spark, empty_folder).count() == 0
 
 
+def test_training_reads_whole_texts():
+    buckets, times = language.subword_counts("abc " * 1_000_000 + "xyz")
+    last, once = language.subword_counts("xyz")
+    abc = language.subword_counts("abc")[1].sum()
+    assert set(last) <= set(buckets) and times.sum() == 1_000_000 * abc + once.sum()
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "", None)], "doc_id long, text string, lang string")
+    model = language.train_on(docs, F.lit(True))
+    assert {r.doc_id: r.accepted for r in language.identify(docs, model, ["doc_id"]).collect()} == {1: True, 2: False}
+
+
 def test_long_texts_do_not_change_what_others_get():
     random.seed(1)
     # Two languages made up of different syllables.
     texts = [" ".join(random.choice(("ba", "lo", "mi") if i % 2 else ("krz", "pft", "sch")) * 2 for _ in range(30)) for i in range(200)]
-    model = language.train(texts, ["soft" if i % 2 else "hard" for i in range(200)])
+    model = language.train([language.subword_counts(t) for t in texts], ["soft" if i % 2 else "hard" for i in range(200)])
     alone = model.probabilities(["lolo baba mimi"])
     among = model.probabilities(["krzkrz pftpft " * 300_000, "lolo baba mimi", None, ""])
     assert alone[0] == pytest.approx(among[1])
