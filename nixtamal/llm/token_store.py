@@ -74,7 +74,8 @@ class _WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         # A word with a full stop or comma is the word's ids and the mark's.
-        marked = [word for word in words if word[-1] in ".," and word[-2:-1].isalpha()]
+        # Letters that become two in lower case can leave an accent before the mark, which then counts as one token with it.
+        marked = [word for word in words if word[-1] in ".," and word[-2:-1].isalpha() and len(word[-2].lower()) == 1]
         plain = list((words.difference(marked) | {word[:-1] for word in marked} | {".", ","}).difference(self.known))
         # One call for all words is much faster than one each; the offsets tell whose tokens are whose.
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)

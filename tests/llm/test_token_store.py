@@ -32,7 +32,7 @@ def test_tokens_equal_those_of_whole_texts(spark, sf001, odd_folder, empty_folde
     assert_tokens(spark, odd_folder)
     assert_tokens(spark, empty_folder)
     # Texts made up to try what a split at spaces could change.
-    texts = ["don't  stop\tnow", "é ́x", "A B c\u0085d", "ΣΣΣ İx", "<|endoftext|> a<|endoftext|>b",
+    texts = ["don't  stop\tnow", "é ́x", "A B c\u0085d", "ΣΣΣ İx", "KEDİ. Dİ, İ. ß. ǰ,", "<|endoftext|> a<|endoftext|>b",
              "\x1ca\x1db", "1234 ab12cd", "你好 \U0001f600", "\r\n x \r\n"]
     assert_tokens(spark, save_documents(enumerate(texts)))
     monkeypatch.setattr(token_store, "DOCUMENTS_PER_FILE", 130)
