@@ -348,7 +348,8 @@ def group_near_duplicates(
         likely = tried.where("likely")
         if likely.isEmpty():
             continue
-        wanted = likely.select(F.explode(F.array("text_a", "text_b")).alias("text_id"))
+        # A text can stand in many pairs.
+        wanted = likely.select(F.col("text_a").alias("text_id")).union(likely.select("text_b")).distinct()
         texts = _some_texts(docs, key, text, wanted).dropDuplicates(["text_id"])
         both = likely
         for end in ("a", "b"):
