@@ -3,8 +3,9 @@
 Every place of a text whose next words also stand in a license template votes
 for the difference between the two positions, its diagonal.  A copied passage
 gathers its votes on one diagonal; a copy with words added or left out spreads
-them over neighbouring ones, which are merged.  A span counts when enough of the
-template's places voted for it.
+them over neighbouring ones, which are merged.  A span counts when enough
+different places of the template voted for it: most of a short notice, or a long
+enough part of a license text.
 """
 
 from __future__ import annotations
@@ -20,26 +21,57 @@ from nixtamal.llm.word_seeds import build_filter, hash_words, seed_hashes, seed_
 # Phrases that name a license; they count only word for word.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Sentences that licenses are known by; they also count with changes.
+# License texts and notices; they also count with changes, and of the long ones any larger part does.
 NOTICES = {
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-    " associated documentation files": "mit",
-    "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with"
-    " the License": "apache",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-    " General Public License as published by the Free Software Foundation": "gpl",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-    " that the following conditions are met": "bsd",
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+    the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+    to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+    copyright notice and this permission notice shall be included in all copies or substantial portions of the
+    Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+    OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+    DEALINGS IN THE SOFTWARE.""": "mit",
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
+    IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+    WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+    INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
+    IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE.""": "isc",
+    """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its
+    contributors may be used to endorse or promote products derived from this software without specific prior written
+    permission.""": "bsd",
+    """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    with the License. You may obtain a copy of the License at""": "apache",
+    """Unless required by applicable law or agreed to in writing, software distributed under the License is
+    distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""": "apache",
+    """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    Public License as published by the Free Software Foundation""": "gpl",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "Licensed under CC BY 4.0": "cc-by",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "Licensed under a Creative Commons Attribution": "cc-by",
+    "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "Creative Commons Attribution 4.0": "cc-by",
+    "Creative Commons Attribution License": "cc-by",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
 }
 
 SEEDS = ((0, 1), (0, 1, 2, 3))
 SHIFT, GAP = 5, 15
 LEAST_COVERAGE = 0.6
+# Places of a license text that are enough whatever its length.
+ENOUGH_PLACES = 30
 
 
 def template_places(spark: SparkSession, phrases: Mapping[str, str], notices: Mapping[str, str]) -> DataFrame:
@@ -79,22 +111,24 @@ def scan_licenses(
     )
     span = ["row", "exact", "template", "label", "n_places"]
     diagonals = votes.groupBy(*span, (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("begin"), F.max("at").alias("end")
+        F.collect_set("template_at").alias("voted"), F.min("at").alias("begin"), F.max("at").alias("end")
     )
-    whole = F.col("exact") & (F.col("votes") == F.col("n_places"))
-    in_order = Window.partitionBy(*span).orderBy("begin", "diagonal")
+    whole = F.col("exact") & (F.size("voted") == F.col("n_places"))
+    # By diagonal, so that repeated phrases of a template don't stand between the pieces of one copy.
+    in_order = Window.partitionBy(*span).orderBy("diagonal")
     apart = (
         F.col("exact")
-        | (F.abs(F.col("diagonal") - F.lag("diagonal").over(in_order)) > SHIFT)
+        | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT)
         | (F.col("begin") - F.lag("end").over(in_order) > GAP)
+        | (F.lag("begin").over(in_order) - F.col("end") > GAP)
     )
     merged = (
         diagonals.where(whole | ~F.col("exact"))
         .withColumn("passage", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
         .groupBy(*span, "passage")
-        .agg(F.sum("votes").alias("votes"), F.min("begin").alias("begin"))
-        .withColumn("coverage", F.least(F.col("votes") / F.col("n_places"), F.lit(1.0)))
-        .where(F.col("coverage") >= LEAST_COVERAGE)
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("places"), F.min("begin").alias("begin"))
+        .withColumn("coverage", F.col("places") / F.col("n_places"))
+        .where((F.col("coverage") >= LEAST_COVERAGE) | (F.col("places") >= ENOUGH_PLACES))
     )
     found = merged.groupBy("row").agg(
         F.count_if("exact").alias("n_base"),

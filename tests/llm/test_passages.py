@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from nixtamal.llm import decontamination, licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -108,3 +110,22 @@ def test_leaks_of_empty_tables(spark, save_documents, empty_folder):
     assert decontamination.document_leaks(spark, save_documents([(1, "a b c")], benchmark=none)).count() == 0
     docs = spark.read.parquet(f"{empty_folder}/documents.parquet")
     assert decontamination.find_leaks(docs, none).count() == 0
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("licensed under cc by", ""),
+    ("licensed under cc by licensed under cc by", ""),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC BY-NC-SA 4.0.", "cc-by-nc-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 license", "cc-by-nc"),
+    ("Under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("""IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
+     IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE""", "mit"),
+    ("""Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+     disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+     the following disclaimer in the documentation""", "bsd"),
+    ("in no event shall we be late, and all of this software is fine for any purpose", ""),
+])
+def test_parts_and_variants_of_licenses(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scan_licenses(docs).first().labels == labels
