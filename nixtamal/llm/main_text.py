@@ -3,13 +3,15 @@
 Every text block gives points for its length and its commas to the elements
 around it, half as many at each step outward.  An element's points are
 discounted by the share of its text that is links.  The best element and those
-of its siblings that read like it hold the article.  Menus, adverts, forms,
-reader comments and the like are left out wherever they stand.
+of its siblings that read like it hold the article.  Menus, adverts, reader
+comments and the like are left out wherever they stand, unless the element that is
+named so turns out to wrap the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Elements that never hold article text, and elements without an end tag.
 DROPPED = frozenset(
-    "script style noscript template head title nav header footer aside form button select textarea"
+    "script style noscript template head title nav header footer aside button select textarea"
     " menu dialog iframe object svg canvas audio video map".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,26 +35,39 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SECTIONS = frozenset("html body article main".split())
 # Words in the class, id or role of elements that stand beside an article.
 ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsored sponsor promo promotion banner nav navbar navigation menu"
-    " menubar breadcrumb breadcrumbs sidebar footer masthead comment comments respond disqus cookie cookies consent"
-    " notice notices alert popup modal newsletter subscribe subscription signup login search share sharing social"
-    " related recommended widget widgets pagination pager toolbar contentinfo complementary".split()
+    "ad ads advert adverts advertisement sponsored sponsor promo banner nav navbar navigation menu menubar breadcrumb"
+    " breadcrumbs sidebar footer masthead cookie cookies consent popup modal newsletter subscribe subscription signup"
+    " widget widgets pagination pager toolbar contentinfo complementary".split()
 )
+# These say so only at the start of a name: "share-buttons" does, "market-share" doesn't.
+ASIDE_STARTS = frozenset("promotion notice notices alert login search share sharing social related recommended".split())
+COMMENT_WORDS = frozenset("comment comments respond disqus".split())
+# A name that starts like this tells what stands inside an element.
+HOLDS = frozenset("has with no".split())
 _WORDS = re.compile(r"[a-z]+")
 # A comment or tag that the end of the page cuts off.
 _CUT_OFF = re.compile(r"<(?:!--(?:(?!-->).)*|/?[a-zA-Z][^<>]*)\Z", re.DOTALL)
+_SENTENCE_END = re.compile("[.!?:\u2026\u3002][\"'\u201d\u00bb)]*$")
 _COMMAS = re.compile("[,\u060c\u3001\uff0c]")
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "depth", "points", "chars", "links")
+    __slots__ = ("name", "parent", "dropped", "aside", "depth", "points", "chars", "links", "held")
 
-    def __init__(self, name: str, parent: _Element | None, dropped: bool):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: _Element | None, dropped: bool, aside: bool = False):
+        self.name, self.parent, self.dropped, self.aside = name, parent, dropped, aside
+        self.held = 0
         self.depth = parent.depth + 1 if parent else 0
         self.points = 0.0
         self.chars = self.links = 0
 
+    def around(self) -> Iterator[_Element]:
+        """The element and all that it stands in, innermost first."""
+        element: _Element | None = self
+        while element:
+            yield element
+            element = element.parent
+
     def score(self) -> float:
         return self.points * (1 - self.links / self.chars) if self.chars else 0.0
 
@@ -103,10 +118,13 @@ class _Page(HTMLParser):
         self.leave({"p"}, frozenset({"td", "th", "table", "button"}))
         if tag in ENDED_BY:
             self.leave(ENDED_BY[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-        hints = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _WORDS.findall(value.lower())}
-        aside = tag in DROPPED or tag not in SECTIONS and not hints.isdisjoint(ASIDE_WORDS)
-        self.at = _Element(tag, self.at, self.at.dropped or aside)
+        comments, aside = _named_aside(attrs) if tag not in SECTIONS else (False, False)
+        self.at = _Element(tag, self.at, self.at.dropped or tag in DROPPED or comments, aside or tag == "form")
         self.open[tag] = self.open.get(tag, 0) + 1
+        if tag in ("article", "main") and not self.at.dropped:
+            # What wraps an article is no aside, whatever it is called.
+            for element in self.at.around():
+                element.aside = False
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # HTML ignores the closing slash except on elements that have no content anyway.
@@ -128,6 +146,34 @@ class _Page(HTMLParser):
                 self.link_chars += len(data)
 
 
+def _named_aside(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether an element's class, id or role names reader comments, or something else beside an article."""
+    comments = aside = False
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            for words in map(_WORDS.findall, value.lower().split()):
+                if words and words[0] not in HOLDS:
+                    comments |= not COMMENT_WORDS.isdisjoint(words)
+                    aside |= words[0] in ASIDE_STARTS or not ASIDE_WORDS.isdisjoint(words)
+    return comments, aside
+
+
+def _without_asides(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Leave out blocks in asides.
+
+    On pages without an article element, an aside with three quarters of the text that isn't links wraps the article.
+    """
+    marked = any(around.name in ("article", "main") for element, _, _ in blocks for around in element.around())
+    total = 0
+    for element, text, links in blocks:
+        total += len(text) - links
+        for around in element.around():
+            around.held += len(text) - links
+    return [
+        block for block in blocks if not any(around.aside and (marked or 4 * around.held <= 3 * total) for around in block[0].around())
+    ]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty when the page has none.
 
@@ -139,9 +185,13 @@ def main_text(html: str | None) -> str:
     page.feed(_CUT_OFF.sub("", html or ""))
     page.close()
     page.end_block()
+    blocks = _without_asides(page.blocks)
     elements: dict[int, _Element] = {}
-    for element, text, links in page.blocks:
+    sentences: set[int] = set()
+    for element, text, links in blocks:
         points = (1 + len(_COMMAS.findall(text)) + len(text) / 100) * (1 - links / len(text))
+        if _SENTENCE_END.search(text):
+            sentences |= {id(element), id(element.parent)}
         around: _Element | None = element.parent or element
         share = 1.0
         while around:
@@ -159,12 +209,13 @@ def main_text(html: str | None) -> str:
     best = article or best
     kept = {id(best)}
     if best.parent and not article:
+        # Short sections count when they hold a sentence; a line such as "About us" does not.
         kept |= {
             i for i, e in elements.items()
-            if e.parent is best.parent and e.score() >= 0.2 * best.score() and e.links < 0.3 * e.chars
+            if e.parent is best.parent and e.links < 0.3 * e.chars and (e.score() >= 0.2 * best.score() or i in sentences)
         }
     lines = []
-    for element, text, links in page.blocks:
+    for element, text, links in blocks:
         beside = element.parent is best.parent and not article and links < 0.3 * len(text)
         around = element
         while around and id(around) not in kept:

@@ -62,6 +62,16 @@ PAGES = [
      "<div><p>A sentence with words in it.</p></div>", "A sentence with words in it."),
     ('<article><p>Text<script>var a = "</p>";</script></p><style>p{}</style><p>cut off <a hre', "Text\ncut off"),
     ("<article><p>Kept</p><!-- never closed <p>gone</p>", "Kept"),
+    ('<div class="layout has-sidebar"><article><p>Inside.</p></article></div>', "Inside."),
+    ('<div class="sidebar-layout"><article><p>Inside.</p></article></div>', "Inside."),
+    ('<form id="aspnetForm"><input type="hidden"><div><p>A page in one form, as some servers send it.</p></div></form>',
+     "A page in one form, as some servers send it."),
+    ('<div id="c"><p>First, long, sentence of the text, with commas.</p><div class="market-share">The market share grew.</div></div>',
+     "First, long, sentence of the text, with commas.\nThe market share grew."),
+    ("<div><div><p>A long section, with many words, and many commas, in it, so that it scores, well, high. " + "More, words. " * 20
+     + "</p></div><div><p>Short end.</p></div></div>",
+     ("A long section, with many words, and many commas, in it, so that it scores, well, high. " + "More, words. " * 20).strip()
+     + "\nShort end."),
     ("<div>" * 5000 + "deep" + "</div>" * 10, "deep"),
 ]
 
@@ -71,6 +81,11 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+def test_pages_of_an_empty_table(spark, save_documents):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.page_texts(spark, save_documents([], pages=pages)).count() == 0
+
+
 def test_every_page_has_a_row(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     result = main_text.page_texts(spark, sf001).collect()
