@@ -7,6 +7,8 @@ snapshot date carried in each row's ``source`` path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,36 +85,61 @@ def product_history(product: DataFrame) -> DataFrame:
     return version_history(cleaned, "id_product", "snapshot_date", PRODUCT_ATTRS)
 
 
+def _dated_rows(rows: DataFrame) -> DataFrame:
+    """The row that counts for each product and snapshot date."""
+    return latest_per_key(rows, ["id_product", "snapshot_date"], ["source", *PRODUCT_ATTRS])
+
+
 def extend_history(product: DataFrame, path: str) -> DataFrame:
-    """Add new product snapshots to the history table at ``path``; returns the whole history.
+    """Add product deliveries to the history table at ``path``; returns the whole history.
 
-    Each run writes the versions that it closes and the open version of every
-    product.  Versions closed earlier are never written again.  Snapshots must
-    come in date order: those up to the latest date already added are skipped.
+    Each run stores the deliveries that it did not know, the versions that they
+    close and the open version of every product.  Closed versions are never written
+    again, except those of products with a late delivery, dated no later than one
+    already added: such a product gets a new history that takes the place of the old.
     """
     spark = product.sparkSession
     runs = committed_versions(spark, path, "open")
-    dated = _with_snapshot(product)
-    last = F.max("snapshot_date").alias("added_until")
+    rows = _dated_rows(_with_snapshot(product))
     if runs:
-        known = spark.read.parquet(f"{runs[-1]}/open")
-        until = known.agg(F.max("added_until")).first()[0]
-        if until is not None:  # null after runs without any product
-            dated = dated.where(F.col("snapshot_date") > F.lit(until))
-    added_until = dated.agg(last).first()[0]
-    if added_until is not None or not runs:
-        per_date = latest_per_key(dated, ["id_product", "snapshot_date"], ["source", *PRODUCT_ATTRS])
-        rows = per_date.select("id_product", "snapshot_date", *[clean_text(a).alias(a) for a in PRODUCT_ATTRS])
+        known = spark.read.parquet(*[f"{run}/deliveries" for run in runs])
+        same = [rows[name].eqNullSafe(known[name]) for name in known.columns]
+        rows = rows.join(known, same, "left_anti")
+    folder = next_version(runs, path)
+    rows.write.parquet(f"{folder}/deliveries")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/deliveries")
+    if not runs or not rows.isEmpty():
+        late = None
+        if runs:
+            last = known.groupBy("id_product").agg(F.max("snapshot_date").alias("last"))
+            late = rows.join(last, "id_product").where("snapshot_date <= last").select("id_product").distinct()
+            late.write.parquet(f"{folder}/replaced")
+            late = spark.read.schema(late.schema).parquet(f"{folder}/replaced")
+            whole = _dated_rows(known.unionByName(rows).join(late, "id_product", "left_semi"))
+            rows = rows.join(late, "id_product", "left_anti").unionByName(whole)
+        dated = rows.select("id_product", "snapshot_date", *[clean_text(a).alias(a) for a in PRODUCT_ATTRS])
         if runs:
-            open_rows = known.select("id_product", F.col("valid_from").alias("snapshot_date"), *PRODUCT_ATTRS)
-            rows = open_rows.unionByName(rows)
-        history = version_history(rows, "id_product", "snapshot_date", PRODUCT_ATTRS)
-        folder = next_version(runs, path)
+            current = spark.read.parquet(f"{runs[-1]}/open").join(late, "id_product", "left_anti")
+            dated = current.select("id_product", F.col("valid_from").alias("snapshot_date"), *PRODUCT_ATTRS).unionByName(dated)
+        history = version_history(dated, "id_product", "snapshot_date", PRODUCT_ATTRS)
         history.where(~F.col("is_current")).write.parquet(f"{folder}/closed")
-        history.where("is_current").withColumn("added_until", F.lit(added_until).cast("date")).write.parquet(f"{folder}/open")
+        history.where("is_current").write.parquet(f"{folder}/open")
         runs = [*runs, folder]
-    closed = spark.read.parquet(*[f"{run}/closed" for run in runs])
-    return closed.unionByName(spark.read.parquet(f"{runs[-1]}/open").drop("added_until"))
+    return _closed_versions(spark, runs).unionByName(spark.read.parquet(f"{runs[-1]}/open"))
+
+
+def _closed_versions(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """Closed versions of all runs but those that a later run replaced."""
+    if len(runs) == 1:
+        return spark.read.parquet(f"{runs[0]}/closed")
+
+    def numbered(name: str, start: int) -> DataFrame:
+        parts = [spark.read.parquet(f"{run}/{name}").withColumn("run", F.lit(i)) for i, run in enumerate(runs) if i >= start]
+        return reduce(DataFrame.unionByName, parts)
+
+    replaced = numbered("replaced", 1).groupBy("id_product").agg(F.max("run").alias("since"))
+    closed = numbered("closed", 0).join(replaced, "id_product", "left")
+    return closed.where("since IS NULL OR run >= since").drop("run", "since")
 
 
 def product_dim_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

@@ -102,3 +102,22 @@ def test_kept_tables_equal_a_rebuild_after_each_run(spark, out_dir):
     for n, item in enumerate(items):
         merged = merge_facts(frame(spark, [item]), f"{out_dir}/facts")
         assert rows_of(merged) == rows_of(latest_facts(frame(spark, items[:n + 1])))
+
+
+def test_late_products_and_files_give_the_history_of_a_rebuild(spark, out_dir):
+    def delivery(day, part, *rows):
+        return [(i, None, name, name, "P", f"mx/{day}/product_dim/{part}.csv") for i, name in rows]
+
+    deliveries = [
+        delivery("20200201", "a", (1, "A"), (2, "X")), delivery("20200401", "a", (1, "A"), (2, "Y")),
+        delivery("20200301", "a", (1, "B")),                  # late: between two equal deliveries
+        delivery("20200401", "b", (2, "Z"), (3, "N")),        # another file of the latest date
+        delivery("20200501", "a", (1, "C"), (2, "Z")), delivery("20200101", "a", (3, "M")),
+    ]
+    seen = []
+    for rows in deliveries:
+        seen += rows
+        history = extend_history(spark.createDataFrame(rows, with_source(PRODUCT_DIM)), f"{out_dir}/history")
+        everything = spark.createDataFrame(seen, with_source(PRODUCT_DIM))
+        assert rows_of(history) == rows_of(product_history(everything))
+    assert rows_of(extend_history(everything, f"{out_dir}/history")) == rows_of(history)
