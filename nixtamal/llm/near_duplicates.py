@@ -48,6 +48,7 @@ COUNT_BITS = 20
 PLACES_PACKED = 1 << 14
 # Members of a common shingle that one task pairs with the others.
 MEMBERS_A_TASK = 256
+PAIRS_AT_ONCE = 200
 
 _PER_ORDER = REGISTERS // ORDERS
 _ENDS = np.arange(_PER_ORDER, dtype=np.uint64) * np.uint64((1 << 64) // _PER_ORDER)
@@ -135,11 +136,14 @@ def _linked(size: int, percent: int):
     """True for texts whose full shingle sets are similar enough."""
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
         sure = []
-        sets = {t: shingle_set(hash_words([t.encode()], NOT_SPACE)[0], size) for t in {*a, *b}}
-        for one, other in zip(a, b, strict=True):
-            left, right = sets[one], sets[other]
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            sure.append(100 * common >= percent * (len(left) + len(right) - common))
+        # The sets of a few pairs at a time, as a batch can hold thousands of long texts.
+        for start in range(0, len(a), PAIRS_AT_ONCE):
+            some = a.iloc[start:start + PAIRS_AT_ONCE], b.iloc[start:start + PAIRS_AT_ONCE]
+            sets = {t: shingle_set(hash_words([t.encode()], NOT_SPACE)[0], size) for t in {*some[0], *some[1]}}
+            for one, other in zip(*some, strict=True):
+                left, right = sets[one], sets[other]
+                common = len(np.intersect1d(left, right, assume_unique=True))
+                sure.append(100 * common >= percent * (len(left) + len(right) - common))
         return pd.Series(sure, dtype=bool)
 
     return F.pandas_udf(linked, "boolean")
