@@ -8,6 +8,8 @@ a short chain of aggregates and windows over it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -328,31 +330,38 @@ def sales_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
     ).where("previous_sales IS NOT NULL AND sales IS NOT NULL")
 
 
-def forecast_backtest(spark: SparkSession, root: str, least_months: int = 6) -> DataFrame:
-    """Error of the trend, smoothing and last-month forecasts on each series' past months.
+def step_forecasts(months: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Forecasts (trend, smoothing, last) of each month ``t`` from the series' earlier months only.
 
-    A month is forecast from the months before it only, once there are ``least_months`` of them.
+    ``place`` counts the months of a series from 1.  A month without sales (null)
+    can stand at the end of a series to get its forecast.
     """
-    months = _series_months(spark, root).where("year <> 0").withColumn("t", month_index("year", "month_period"))
-    in_order = Window.partitionBy(*SERIES).orderBy("t")
+    in_order = Window.partitionBy(*series).orderBy("t")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # Smoothing weighs a month 0.7 times as much with each month after it; the first month starts the level.
-    place = F.row_number().over(in_order)
-    months = months.withColumn("place", place).withColumn(
+    months = months.withColumn("place", F.row_number().over(in_order)).withColumn(
         "weighted", F.when(F.col("place") == 1, 1.0).otherwise(0.3) * F.pow(F.lit(0.7), -F.col("place")) * F.col("sales")
     )
-    known = months.select(
-        *SERIES, "t", "place", "sales",
+    return months.select(
+        *series, "t", "place", "sales",
         F.regr_slope("sales", "t").over(earlier).alias("slope"),
         F.avg("t").over(earlier).alias("mean_t"),
         F.avg("sales").over(earlier).alias("mean_sales"),
         (F.sum("weighted").over(earlier) * F.pow(F.lit(0.7), F.col("place") - 1)).alias("smoothing"),
         F.lag("sales").over(in_order).cast("double").alias("last"),
-    ).where(F.col("place") > least_months)
-    trend = F.col("mean_sales") + F.col("slope") * (F.col("t") - F.col("mean_t"))
+    ).withColumn("trend", F.col("mean_sales") + F.col("slope") * (F.col("t") - F.col("mean_t")))
+
+
+def forecast_backtest(spark: SparkSession, root: str, least_months: int = 6) -> DataFrame:
+    """Error of the trend, smoothing and last-month forecasts on each series' past months.
+
+    A month is forecast from the months before it only, once there are ``least_months`` of them.
+    """
+    months = _series_months(spark, root).where("year <> 0").withColumn("t", month_index("year", "month_period"))
+    known = step_forecasts(months, SERIES).where(F.col("place") > least_months)
     forecasts = F.inline(F.array(*[
-        F.struct(F.lit(name).alias("method"), F.abs(F.col("sales") - value).alias("error"))
-        for name, value in (("trend", trend), ("smoothing", F.col("smoothing")), ("last", F.col("last")))
+        F.struct(F.lit(name).alias("method"), F.abs(F.col("sales") - F.col(name)).alias("error"))
+        for name in ("trend", "smoothing", "last")
     ]))
     return known.select(*SERIES, "sales", forecasts).groupBy(*SERIES, "method").agg(
         F.count(F.lit(1)).cast("int").alias("months_tested"),
