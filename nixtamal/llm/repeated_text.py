@@ -1,28 +1,29 @@
-"""Remove long passages that stand anywhere else, with a family of suffix indexes.
+"""Remove long passages that stand anywhere else, with a family of sparse suffix arrays.
 
 A passage is any string of ``LENGTH`` bytes.  Indexing the suffix at every byte
 would need many times the size of the texts, so only suffixes at anchors are
-kept.  An anchor is the place with the smallest hash of its next ``GRAM`` bytes
-among all places of a passage: equal passages have their anchors at the same
-offset, so a repeated passage always meets its copies in the index.
-
-1. Texts arrive in batches.  Each batch gets its own suffix array, ordered by the
-   hash of a suffix's first bytes, and is scanned against the levels of older
-   ones for suffixes that begin alike.  Levels of equal size are then merged, so
-   that there are only about log2(batches) of them.
-2. Around the anchors found, texts are compared over whole passages: every window
-   of ``LENGTH`` bytes that holds the anchor is hashed, and those that occur twice
-   are marked.
-3. The marked windows of each text are united and cut out.
-
-Equal texts are indexed once.  Equal surroundings of an anchor are also compared
-once, however many texts share them.
+kept.  The anchor of a passage is the place with the smallest hash of its next
+``GRAM`` bytes: equal passages have their anchors at the same offset, so a
+repeated passage always meets its copies in the index.
+
+1. A new batch of texts gets a suffix array: its anchored suffixes, each with its
+   text and place, in the order of their first ``GRAM`` bytes (by hash, as one
+   symbol).  Merged with the arrays of the levels, suffixes that begin alike come
+   together and give the places to look at.  Levels of equal size then become one,
+   so there are only about log2(batches) of them, see :class:`SuffixIndex`.
+2. The passages of an anchor are compared over all their bytes: first their whole
+   surroundings by one hash, then, where those differ, window by window.
+3. The repeated windows of each text are united and cut out.
+
+Equal texts are indexed once, and equal surroundings are compared once.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ from nixtamal.llm.text_blocks import small_batches
 from nixtamal.llm.word_seeds import build_filter, maybe_known
 
 LENGTH = 400
-GRAM = 32
+GRAM = 64
 BEFORE = LENGTH - GRAM  # bytes before an anchor that a passage around it can reach
 BATCHES = 4
 MOST_IN_TASK = 10_000
@@ -78,77 +79,125 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.nd
     return best(back[:count], onward[width - 1:width - 1 + count])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of all passages of a text, and the hashes of their first bytes."""
+def anchors(text: bytes) -> dict[str, np.ndarray]:
+    """The anchors of all passages of a text.
+
+    Each has its place ``at``, the hash ``key`` of its first bytes, and how many
+    bytes ahead of it the first and the last of its passages start (before, after).
+    """
     if len(text) < LENGTH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return {"at": np.zeros(0, np.int64), "key": np.zeros(0, np.int64), "before": np.zeros(0, np.int64), "after": np.zeros(0, np.int64)}
     grams = _gram_hashes(np.frombuffer(text, dtype=np.uint8))
     smallest = _sliding(grams, BEFORE + 1, np.minimum, (1 << 64) - 1)
     edge = np.zeros(BEFORE, dtype=np.uint64)
     # A place is an anchor when its hash is the smallest of some passage that holds it.
     places = np.flatnonzero(_sliding(np.concatenate([edge, smallest, edge]), BEFORE + 1, np.maximum, 0) == grams)
-    return places, grams[places]
+    # Passages with the same smallest hash start one after another; find the stretch of each anchor.
+    first = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1])
+    last = np.append(first[1:], len(smallest)) - 1
+    stretch = np.searchsorted(first, np.maximum(places - BEFORE, 0), side="right") - 1
+    while len(wrong := np.flatnonzero(smallest[first[stretch]] != grams[places])):
+        stretch[wrong] += 1
+    return {
+        "at": places, "key": grams[places].view(np.int64),
+        "before": places - np.maximum(first[stretch], places - BEFORE), "after": places - np.minimum(last[stretch], places),
+    }
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """text_id, at and key (places and hashes of the anchors) of each text."""
+    """text_id and anchors (arrays at, key, before, after) of each text."""
+    names = ("at", "key", "before", "after")
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [anchors(text.as_py().encode()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_id"), pa.array([a for a, _ in found], pa.list_(pa.int64())),
-                 pa.array([k.view(np.int64) for _, k in found], pa.list_(pa.int64()))],
-                names=["text_id", "at", "key"],
+                [batch.column("text_id"), *(pa.array([f[name] for f in found], pa.list_(pa.int64())) for name in names)],
+                names=["text_id", *names],
             )
 
-    return docs.mapInArrow(scan, "text_id long, at array<long>, key array<long>")
-
-
-def repeated_beginnings(suffixes: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Keys that more than one of the ``suffixes`` (text_id, at, key) begin with."""
-    levels: list[tuple[int, DataFrame]] = []
-    found = None
-    for number in range(batches):
-        batch = suffixes.where(F.pmod("text_id", F.lit(batches)) == number)
-        array = stored(batch.groupBy("key").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("key"), "suffix-array")
-        alike = array.where("again").select("key")
-        for _, level in levels:
-            alike = alike.union(array.join(level, "key", "left_semi").select("key"))
-        found = alike if found is None else found.union(alike)
-        size, level = 1, array.select("key")
+    return docs.mapInArrow(scan, "text_id binary, " + ", ".join(f"{name} array<long>" for name in names))
+
+
+@dataclass(frozen=True)
+class SuffixIndex:
+    """Suffix arrays of all texts so far, on disk.
+
+    ``levels`` holds (number of batches, suffixes) from large to small; suffixes are
+    (key, text_id, at, before, after) sorted by key inside each file.  ``alike``
+    holds the keys that more than one suffix begins with.  :meth:`add` returns a
+    new index and leaves this one valid, so a failed run can be repeated.
+    """
+
+    levels: tuple[tuple[int, DataFrame], ...] = ()
+    alike: tuple[DataFrame, ...] = ()
+
+    def add(self, suffixes: DataFrame) -> SuffixIndex:
+        """The index with one more batch, whose texts must be new to it."""
+        array = stored(suffixes.repartition("key").sortWithinPartitions("key"), "suffix-array", "zstd")
+        # One merge scan: of the older suffixes only the keys are read.
+        heads = array.select("key", F.lit(1).alias("new"))
+        for _, level in self.levels:
+            heads = heads.union(level.select("key", F.lit(0)))
+        met = heads.groupBy("key").agg(F.sum("new").alias("new"), F.count("*").alias("every"))
+        alike = stored(met.where("new > 0 AND every > 1").select("key"), "alike-suffixes")
+        levels, size, level = list(self.levels), 1, array
         while levels and levels[-1][0] == size:
             older = levels.pop()[1]
-            size, level = 2 * size, stored(older.union(level).distinct().sortWithinPartitions("key"), "suffix-level")
-        levels.append((size, level))
-    return found.distinct()
+            size *= 2
+            level = stored(older.union(level).repartition("key").sortWithinPartitions("key"), "suffix-level", "zstd")
+        return SuffixIndex((*levels, (size, level)), (*self.alike, alike))
 
+    def repeated(self) -> DataFrame | None:
+        """All suffixes that begin like another one; None for an index without texts."""
+        if not self.levels:
+            return None
+        suffixes, alike = reduce(DataFrame.union, [level for _, level in self.levels]), reduce(DataFrame.union, self.alike)
+        return suffixes.join(alike.distinct(), "key", "left_semi")
 
-def _surroundings(texts: DataFrame) -> DataFrame:
-    """The bytes that passages around each anchor can reach.
 
-    Returns text_id, at, key, before (bytes before the anchor), around (a hash of
-    the surroundings) and bytes, which is null where a batch has the same before.
-    """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _around(raw: bytes, place: dict[str, int]) -> bytes:
+    """The bytes of all passages of an anchor."""
+    return raw[place["at"] - place["before"]:place["at"] - place["after"] + LENGTH]
+
+
+def _signs(texts: DataFrame) -> DataFrame:
+    """text_id, at, key, before, after of each of the ``places``, and a hash of the bytes around it."""
+    names = ("at", "key", "before", "after")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            seen, rows = set(), []
-            columns = (batch.column(name).to_pylist() for name in ("text_id", "text", "places"))
-            for text_id, text, places in zip(*columns, strict=True):
+            rows = []
+            for text_id, text, places in zip(*(batch.column(name).to_pylist() for name in ("text_id", "text", "places")), strict=True):
                 raw = text.encode()
                 for place in places:
-                    before = min(BEFORE, place["at"])
-                    part = raw[place["at"] - before:place["at"] + LENGTH]
-                    around = int.from_bytes(hashlib.blake2b(part, digest_size=8, salt=before.to_bytes(2)).digest(), signed=True)
-                    rows.append((text_id, place["at"], place["key"], before, around, None if around in seen else part))
-                    seen.add(around)
+                    salt = place["before"].to_bytes(2) + place["after"].to_bytes(2)
+                    digest = hashlib.blake2b(_around(raw, place), digest_size=8, salt=salt).digest()
+                    rows.append((text_id, *(place[name] for name in names), int.from_bytes(digest, signed=True)))
             columns = zip(*rows) if rows else [[]] * 6
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            kinds = [pa.binary(), *[pa.int64()] * 5]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                names=["text_id", "at", "key", "before", "around", "bytes"],
+                [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["text_id", *names, "around"]
             )
 
-    return texts.mapInArrow(cut, "text_id long, at long, key long, before int, around long, bytes binary")
+    return texts.mapInArrow(sign, "text_id binary, at long, key long, before long, after long, around long")
+
+
+def _bytes_around(texts: DataFrame) -> DataFrame:
+    """key, around, shared, before and the bytes around each of the ``samples`` of a text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 100):
+            rows = []
+            for text, samples in zip(batch.column("text").to_pylist(), batch.column("samples").to_pylist(), strict=True):
+                raw = text.encode()
+                rows += [(s["key"], s["around"], s["shared"], s["before"], _around(raw, s)) for s in samples]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["key", "around", "shared", "before", "bytes"]
+            )
+
+    return texts.mapInArrow(cut, "key long, around long, shared boolean, before long, bytes binary")
 
 
 def _windows(before: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +228,7 @@ _RUNS = "array<struct<begin:long,end:long>>"
 
 
 def _compare(around: DataFrame) -> DataFrame:
-    """(around, runs): marked passages of distinct surroundings; all of one key come one after another."""
+    """(key, around, runs): marked passages of distinct surroundings; all of one key come one after another."""
     kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def marked(frame: pd.DataFrame) -> pa.RecordBatch:
@@ -188,7 +237,10 @@ def _compare(around: DataFrame) -> DataFrame:
         twice = np.zeros(exists.shape, dtype=bool)
         twice[exists] = counts[inverse] > 1
         twice |= exists & frame["shared"].to_numpy()[:, None]
-        return pa.RecordBatch.from_arrays([pa.array(frame["around"], pa.int64()), pa.array(_runs(twice), kind)], names=["around", "runs"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(frame["key"], pa.int64()), pa.array(frame["around"], pa.int64()), pa.array(_runs(twice), kind)],
+            names=["key", "around", "runs"],
+        )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pd.DataFrame()
@@ -201,7 +253,7 @@ def _compare(around: DataFrame) -> DataFrame:
         if len(held):
             yield marked(held)
 
-    return around.repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"around long, runs {_RUNS}")
+    return around.repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"key long, around long, runs {_RUNS}")
 
 
 def _compare_in_pieces(around: DataFrame) -> DataFrame:
@@ -212,16 +264,17 @@ def _compare_in_pieces(around: DataFrame) -> DataFrame:
             hashes, exists = _windows(frame["before"].to_numpy(), frame["bytes"].tolist())
             row, start = np.nonzero(exists)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(frame["around"].to_numpy()[row]), pa.array(start - BEFORE), pa.array(hashes[exists].view(np.int64)),
-                 pa.array(frame["shared"].to_numpy()[row])],
-                names=["around", "start", "window", "shared"],
+                [pa.array(frame["key"].to_numpy()[row]), pa.array(frame["around"].to_numpy()[row]), pa.array(start - BEFORE),
+                 pa.array(hashes[exists].view(np.int64)), pa.array(frame["shared"].to_numpy()[row])],
+                names=["key", "around", "start", "window", "shared"],
             )
 
-    every = around.mapInArrow(windows, "around long, start long, window long, shared boolean")
-    twice = every.groupBy("window").agg((F.count("*") > 1).alias("twice")).where("twice").select("window")
-    marked = every.join(twice, "window", "left_semi").union(every.where("shared")).select("around", "start").distinct()
+    every = around.mapInArrow(windows, "key long, around long, start long, window long, shared boolean")
+    twice = every.groupBy("key", "window").agg((F.count("*") > 1).alias("twice")).where("twice").select("key", "window")
+    columns = ["key", "around", "start"]
+    marked = every.join(twice, ["key", "window"], "left_semi").select(columns).union(every.where("shared").select(columns)).distinct()
     run = F.struct(F.col("start").alias("begin"), (F.col("start") + LENGTH).alias("end"))
-    return marked.groupBy("around").agg(F.collect_list(run).alias("runs"))
+    return marked.groupBy("key", "around").agg(F.collect_list(run).alias("runs"))
 
 
 def _cut_out(texts: DataFrame) -> DataFrame:
@@ -240,12 +293,12 @@ def _cut_out(texts: DataFrame) -> DataFrame:
                 kept = b"".join([*kept, raw[max(end, 0):]])
                 rows.append((text_id, len(raw) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
             columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["text_id", "n_removed", "n_spans", "kept_sha256"]
             )
 
-    return texts.mapInArrow(cut, "text_id long, n_removed long, n_spans long, kept_sha256 string")
+    return texts.mapInArrow(cut, "text_id binary, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", most_in_task: int = MOST_IN_TASK) -> DataFrame:
@@ -257,42 +310,54 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mos
     the remaining bytes.  A null text is empty; of equal long texts nothing stays.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    # Equal texts share an id; a text is hashed twice so that others never do.
-    text_id = F.xxhash64(content, F.crc32(content.cast("binary")))
+    sha256 = F.sha2(content, 256)
+    text_id = F.unhex(F.substring(sha256, 1, 32))  # 128 bits, shared by equal texts
     size = F.octet_length(content).cast("long")
-    rows = stored(
-        docs.select(F.col(key).alias("key"), text_id.alias("text_id"), size.alias("n_bytes"), F.sha2(content, 256).alias("sha256")),
-        "text-sums",
-    )
+    rows = stored(docs.select(F.col(key).alias("key"), size.alias("n_bytes"), F.unhex(sha256).alias("sha256")), "text-sums")
+    rows = rows.select("key", "n_bytes", F.lower(F.hex("sha256")).alias("sha256"), F.substring("sha256", 1, 16).alias("text_id"))
     copies = rows.groupBy("text_id").agg(F.count("*").alias("copies"))
     long_texts = docs.select(text_id.alias("text_id"), content.alias("text")).where(F.octet_length("text") >= LENGTH)
-    suffixes = stored(_scan(long_texts).dropDuplicates(["text_id"]), "suffixes", "zstd")
-    suffixes = suffixes.select("text_id", F.explode(F.arrays_zip("at", "key")).alias("place")).select("text_id", "place.*")
+    scanned = stored(_scan(long_texts).dropDuplicates(["text_id"]), "suffixes", "zstd")
 
-    places = stored(
-        suffixes.join(repeated_beginnings(suffixes), "key", "left_semi")
-        .groupBy("text_id").agg(F.collect_list(F.struct("at", "key")).alias("places")),
-        "repeated-places", "zstd",
-    )
-    packed = docs.sparkSession.sparkContext.broadcast(build_filter(places.select(F.col("text_id").alias("hash"))))
+    index = SuffixIndex()
+    for number in range(BATCHES):
+        batch = scanned.where(F.pmod(F.xxhash64("text_id"), F.lit(BATCHES)) == number)
+        each = F.explode(F.arrays_zip("at", "key", "before", "after")).alias("place")
+        index = index.add(batch.select("text_id", each).select("place.key", "text_id", "place.at", "place.before", "place.after"))
+    place = F.struct("at", "key", "before", "after")
+    places = stored(index.repeated().groupBy("text_id").agg(F.collect_list(place).alias("places")), "repeated-places", "zstd")
+
+    packed = docs.sparkSession.sparkContext.broadcast(build_filter(places.select(F.xxhash64("text_id").alias("hash"))))
 
     def maybe(ids: pd.Series) -> pd.Series:
         found = np.zeros(len(ids), dtype=bool)
         found[maybe_known(packed.value, ids.to_numpy(dtype=np.int64).view(np.uint64))] = True
         return pd.Series(found)
 
-    wanted = long_texts.where(F.pandas_udf(maybe, "boolean")("text_id")).dropDuplicates(["text_id"])
+    wanted = long_texts.where(F.pandas_udf(maybe, "boolean")(F.xxhash64("text_id"))).dropDuplicates(["text_id"])
     texts = stored(wanted.join(places, "text_id"), "texts-with-repeats", "zstd")
-    around = stored(_surroundings(texts), "surroundings", "zstd")
+    signs = stored(_signs(texts), "surroundings", "zstd")
 
-    sharing = around.groupBy("around").agg((F.count("*") > 1).alias("shared"))
-    distinct = around.where("bytes IS NOT NULL").select("key", "before", "around", "bytes").dropDuplicates(["around"])
-    distinct = stored(distinct.join(sharing, "around"), "distinct-surroundings", "zstd")
-    crowds = distinct.groupBy("key").count().where(F.col("count") > most_in_task).select("key")
-    runs = _compare(distinct.join(crowds, "key", "left_anti")).union(_compare_in_pieces(distinct.join(crowds, "key", "left_semi")))
+    # Equal surroundings repeat all their passages.  Bytes are compared only where the surroundings of a key differ.
+    kinds = stored(
+        signs.groupBy("key", "around").agg(
+            (F.count("*") > 1).alias("shared"), F.min(F.struct("text_id", "at", "before", "after")).alias("sample")
+        ), "distinct-surroundings", "zstd",
+    )
+    sizes = kinds.groupBy("key").count()
+    sample = F.struct("key", "around", "shared", "sample.at", "sample.before", "sample.after")
+    differing = kinds.join(sizes.where("count > 1"), "key").groupBy("sample.text_id").agg(F.collect_list(sample).alias("samples"))
+    around = _bytes_around(texts.select("text_id", "text").join(differing, "text_id"))
+    crowds = sizes.where(F.col("count") > most_in_task).select("key")
+    runs = _compare(around.join(crowds, "key", "left_anti"))
+    if not crowds.isEmpty():
+        runs = runs.union(_compare_in_pieces(around.join(crowds, "key", "left_semi")))
+    whole = F.array(F.struct((-F.col("sample.before")).alias("begin"), (LENGTH - F.col("sample.after")).alias("end")))
+    alone = kinds.where("shared").join(sizes.where("count = 1"), "key", "left_semi").select("key", "around", whole.alias("runs"))
+    runs = runs.where(F.size("runs") > 0).union(alone)
     run = F.struct((F.col("at") + F.col("run.begin")).alias("begin"), (F.col("at") + F.col("run.end")).alias("end"))
     of_text = (
-        around.select("text_id", "at", "around").join(runs.where(F.size("runs") > 0), "around")
+        signs.select("text_id", "at", "key", "around").join(runs, ["key", "around"])
         .select("text_id", "at", F.explode("runs").alias("run"))
         .groupBy("text_id").agg(F.collect_set(run).alias("runs"))
     )

@@ -53,3 +53,24 @@ def test_removals_equal_a_search_at_every_byte(spark, save_documents, odd_folder
 def test_removals_of_given_documents(spark, save_documents, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()[:300]
     assert_repeats(spark, save_documents([(r.doc_id, r.text) for r in rows]))
+
+
+def test_adding_a_batch_equals_indexing_all_at_once(spark):
+    rng = random.Random(4)
+    keys = [rng.randrange(150) for _ in range(300)]
+    rows = [(key, bytes([i % 7]), i, 0, 0) for i, key in enumerate(keys)]
+    suffixes = spark.createDataFrame(rows, "key long, text_id binary, at long, before long, after long")
+
+    def places(index):
+        return sorted((r.key, r.at) for r in index.repeated().collect())
+
+    index = repeated_text.SuffixIndex()
+    for first in range(0, 250, 50):
+        index = index.add(suffixes.where(f"at >= {first} AND at < {first + 50}"))
+    assert [size for size, _ in index.levels] == [4, 1]
+    older = places(index)
+    grown = index.add(suffixes.where("at >= 250"))
+    assert [size for size, _ in grown.levels] == [4, 2]
+    assert places(grown) == places(repeated_text.SuffixIndex().add(suffixes))
+    assert places(grown) == sorted((k, at) for at, k in enumerate(keys) if keys.count(k) > 1)
+    assert places(index) == older
