@@ -16,6 +16,13 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def strict_number(c: Column | str) -> Column:
+    """Text as a double; blank text is null, and anything but a number fails."""
+    text = F.trim(_col(c))
+    number = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(NaN|[+-]?Infinity)$")
+    return F.when(number, text.cast("double")).when(text != "", F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double"))
+
+
 def truncated_amount(c: Column | str) -> Column:
     """Sales as a long: null and NaN become 0, then truncate toward zero.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nixtamal.functions.numeric import sql_nan_to_null, sql_truncated_amount
+from nixtamal.functions.numeric import sql_nan_to_null, sql_truncated_amount, strict_number
 from nixtamal.functions.text import (
     month_number as month_number_of,
     snapshot_date,
@@ -73,9 +73,8 @@ def strip_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_numeric(spark: SparkSession, root: str) -> DataFrame:
-    """ERP lines with numeric columns converted strictly to numbers (a no-op on typed columns)."""
-    erp = _erp(spark, root)
-    return erp.select(*[F.col(c).cast("double").alias(c) if c == "sales" else F.col(c) for c in erp.columns])
+    """ERP lines with sales read from their text as delivered; text that is no number fails."""
+    return _erp(spark, root).withColumn("sales", strict_number(F.col("sales").cast("string")))
 
 
 def truncate_to_long(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from nixtamal.functions.numeric import truncated_amount
+from nixtamal.functions.numeric import strict_number, truncated_amount
 from nixtamal.functions.text import (
     UNICODE_WHITESPACE,
     clean_text,
@@ -57,3 +58,12 @@ def test_full_path_dates(spark):
     df = spark.createDataFrame([("file:/data/feed/mx/20180201/product_dim/part-1.csv",)], "m string")
     assert df.select(snapshot_label("m")).first()[0] == "20180201"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_strict_number(spark):
+    values = [" 12.50 ", "-3", "+.5", "1e3", "7.", "", "  ", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    assert [r[0] for r in df.select(strict_number("s")).collect()] == [12.5, -3.0, 0.5, 1000.0, 7.0, None, None, None]
+    for wrong in ("12,5", "1.0d", "abc", "1 2", "."):
+        with pytest.raises(Exception, match="not a number"):
+            spark.createDataFrame([(wrong,)], "s string").select(strict_number("s")).collect()

@@ -2,7 +2,7 @@
 
 import os
 
-from nixtamal.plans import market, reports, snapshots
+from nixtamal.plans import steps, market, reports, snapshots
 from nixtamal.sources.feeds import read_table
 
 
@@ -56,3 +56,9 @@ def test_data_dir_is_set():
 def test_latest_delivery_gathers_no_key(spark, sf001):
     text = explain(snapshots.latest_facts(read_table(spark, sf001, "market_fact")))
     assert "Window" not in text and "Join" in text
+
+
+def test_monthly_sales_come_in_the_stated_order(spark, sf001):
+    rows = [(r.year, r.month_period, r.region, r.producer, r.product, r.month) for r in steps.sort_oldest_first(spark, sf001).collect()]
+    # Spark compares text by its UTF-8 bytes.
+    assert len(rows) > 1000 and rows == sorted(rows, key=lambda r: [v.encode() if isinstance(v, str) else v for v in r])
