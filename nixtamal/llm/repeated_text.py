@@ -156,9 +156,16 @@ class SuffixIndex:
         return suffixes.join(alike.distinct(), "key", "left_semi")
 
 
-def _around(raw: bytes, place: dict[str, int]) -> bytes:
+def _around(raw: bytes, at: int, before: int, after: int) -> bytes:
     """The bytes of all passages of an anchor."""
-    return raw[place["at"] - place["before"]:place["at"] - place["after"] + LENGTH]
+    return raw[at - before:at - after + LENGTH]
+
+
+def _each_place(batch: pa.RecordBatch, column: str) -> Iterator[tuple]:
+    """(row number, field, field, ...) of every struct in a column of lists."""
+    lists = batch.column(column)
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return zip(rows.tolist(), *(field.to_pylist() for field in lists.flatten().flatten()), strict=True)
 
 
 def _signs(texts: DataFrame) -> DataFrame:
@@ -168,12 +175,11 @@ def _signs(texts: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
-            for text_id, text, places in zip(*(batch.column(name).to_pylist() for name in ("text_id", "text", "places")), strict=True):
-                raw = text.encode()
-                for place in places:
-                    salt = place["before"].to_bytes(2) + place["after"].to_bytes(2)
-                    digest = hashlib.blake2b(_around(raw, place), digest_size=8, salt=salt).digest()
-                    rows.append((text_id, *(place[name] for name in names), int.from_bytes(digest, signed=True)))
+            ids, raw = batch.column("text_id").to_pylist(), [text.encode() for text in batch.column("text").to_pylist()]
+            for row, at, key, before, after in _each_place(batch, "places"):
+                salt = before.to_bytes(2) + after.to_bytes(2)
+                digest = hashlib.blake2b(_around(raw[row], at, before, after), digest_size=8, salt=salt).digest()
+                rows.append((ids[row], at, key, before, after, int.from_bytes(digest, signed=True)))
             columns = zip(*rows) if rows else [[]] * 6
             kinds = [pa.binary(), *[pa.int64()] * 5]
             yield pa.RecordBatch.from_arrays(
@@ -187,10 +193,11 @@ def _bytes_around(texts: DataFrame) -> DataFrame:
     """key, around, shared, before and the bytes around each of the ``samples`` of a text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 100):
-            rows = []
-            for text, samples in zip(batch.column("text").to_pylist(), batch.column("samples").to_pylist(), strict=True):
-                raw = text.encode()
-                rows += [(s["key"], s["around"], s["shared"], s["before"], _around(raw, s)) for s in samples]
+            raw = [text.encode() for text in batch.column("text").to_pylist()]
+            rows = [
+                (key, around, shared, before, _around(raw[row], at, before, after))
+                for row, key, around, shared, at, before, after in _each_place(batch, "samples")
+            ]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
