@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from nixtamal.llm.storage import stored
 from nixtamal.sources.publish import shared_root
@@ -57,12 +59,13 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return spread.view("<u4").reshape(-1)
 
 
-# Texts where lower-casing A-Z first could matter: combining marks and the start of special tokens.
-_CASE_MATTERS = re.compile("[\u0300-\u036f]|<\\|")
+# Texts where lower-casing A-Z first could matter: combining marks (U+0300 to U+036F) and the start of special tokens.
+_CASE_MATTERS = re.compile(rb"\xcc[\x80-\xbf]|\xcd[\x80-\xaf]|<\|")
+_MARKS = string.punctuation.encode()
 
 
 class _WordEncoder:
-    """Encodes texts word by word and remembers words.
+    """Encodes UTF-8 texts word by word and remembers words.
 
     For tokenizers that lower-case, drop white space and part letters from
     punctuation, so that a word's ids do not depend on its neighbours.
@@ -70,37 +73,60 @@ class _WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        # A word with a full stop or comma is the word's ids and the mark's.
-        # Letters that become two in lower case can leave an accent before the mark, which then counts as one token with it.
-        marked = [word for word in words if word[-1] in ".," and word[-2:-1].isalpha() and len(word[-2].lower()) == 1]
-        plain = list((words.difference(marked) | {word[:-1] for word in marked} | {".", ","}).difference(self.known))
-        # One call for all words is much faster than one each; the offsets tell whose tokens are whose.
-        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
+        self.known: dict[bytes, bytes] = {}
+        # Words of a to z need no normalizing and are never split, so the model alone can encode them.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def learn(self, words: set[bytes]) -> None:
+        # The ids of a word with marks after its last letter are the word's and the marks'.
+        marked = {}
+        for word in words:
+            bare = word.rstrip(_MARKS)
+            if len(bare) < len(word) and bare[-1:].islower() and b"<" not in bare:
+                marked[word] = bare, word[len(bare):]
+        plain = words.difference(marked).union(*marked.values()).difference(self.known)
+        letters = [word for word in plain if word.isalpha() and word.islower()] if self.ends_word.any() else []
+        # One call for all words is much faster than one each.  Here the last token of a word tells where it ends.
+        found = self.model.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        self._remember(letters, ids, np.flatnonzero(self.ends_word[ids]) + 1)
+
+        others = list(plain.difference(letters))
+        texts = [word.decode() for word in others]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         starts = np.fromiter(chain.from_iterable(found.offsets), dtype=np.int64, count=2 * len(found.ids))[::2]
-        ends = np.cumsum([len(word) + 1 for word in plain])
-        cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-        for word, begin, end in zip(plain, cuts, cuts[1:]):
-            self.known[word] = ids[begin:end]
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # The lower() of bytes changes A-Z only.
-        split = [
-            (text if _CASE_MATTERS.search(text) else text.encode().lower().decode()).replace("\n", " ").split(" ")
-            for text in texts
-        ]
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        self._remember(others, np.array(found.ids, dtype="<u4"), np.searchsorted(starts, ends))
+        for word, (bare, marks) in marked.items():
+            self.known[word] = self.known[bare] + self.known[marks]
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        for word, begin, end in zip(words, cuts[:-1], cuts[1:], strict=True):
+            self.known[word] = raw[begin:end]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        # The lower() of bytes changes A-Z only, and their split() knows ASCII white space only.
+        split = [(text if _CASE_MATTERS.search(text) else text.lower()).split() for text in texts]
         if len(self.known) > MOST_CACHED_WORDS:
             self.known.clear()
-        self.known[""] = b""
-        new = set().union(*split).difference(self.known)
+        found = [self._look_up(words) for words in split]
+        new = set().union(*(words for words, ids in zip(split, found) if ids is None)).difference(self.known)
         if new:
             self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [self._look_up(words) if ids is None else ids for words, ids in zip(split, found)]
+
+    def _look_up(self, words: list[bytes]) -> bytes | None:
+        """Ids of a text, or None when it has a word that is not known."""
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return None
 
 
 @functools.cache
@@ -118,7 +144,7 @@ def _tokenized(docs: DataFrame, key: str, text: str, tokenizer: str, cuts: list[
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
-                ids = [found + end for found in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+                ids = [found + end for found in encoder.encode([t or b"" for t in batch.column("text").to_pylist()])]
                 part = np.searchsorted(bounds, batch.column("doc_id").to_numpy(zero_copy_only=False), side="right")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(part.astype(np.int32)), pa.array([len(i) // 4 for i in ids], pa.int64()),
@@ -126,7 +152,7 @@ def _tokenized(docs: DataFrame, key: str, text: str, tokenizer: str, cuts: list[
                     names=["doc_id", "part", "n_tokens", "ids"],
                 )
 
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, part int, n_tokens long, ids binary")
 
 
