@@ -3,8 +3,8 @@
 Cleaning looks only at column types: numeric columns are filled with zero and
 truncated to long, text columns are stripped of Unicode whitespace and then
 filled with ``N/D``.  A column that holds no value at all is left as it is.
-Deciding that needs one aggregate over the table; it is computed once, as a
-single row, and the rest of the cleaning stays a lazy projection.
+The first rows usually decide that; only columns without a value there need an
+aggregate over the table.  The rest of the cleaning stays a lazy projection.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from nixtamal.functions.numeric import nan_to_null
 from nixtamal.functions.text import MISSING_TEXT, strip_ws
 
+# Rows looked at before a column is searched in the whole table.
+FIRST_ROWS = 100
+
 
 def column_kind(dtype: T.DataType) -> str:
     """'numeric' for integral and floating columns, 'string' for text, else 'other'."""
@@ -43,16 +46,19 @@ def value_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
 
 
 def columns_with_values(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str, bool]:
-    """Which columns hold at least one value; a single aggregate, a single row back."""
-    row = value_counts(df, columns).first()
-    return {c: row[c] > 0 for c in row.asDict()}
-
+    """Which columns hold at least one value.
 
-def profile_values(df: DataFrame) -> tuple[int, dict[str, bool]]:
-    """Row count and which columns hold a value, from one aggregate over ``df``."""
-    aggs = [F.count(present(df, c)).alias(c) for c in df.columns]
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs).first()
-    return row["__rows"], {c: row[c] > 0 for c in df.columns}
+    The first rows settle most columns.  Only columns without a value there are
+    looked up in the whole table, in a single aggregate that reads nothing else.
+    """
+    cols = list(columns) if columns is not None else df.columns
+    first = df.select(*[present(df, c).isNotNull().alias(c) for c in cols]).take(FIRST_ROWS)
+    found = {c: any(row[c] for row in first) for c in cols}
+    missing = [c for c in cols if not found[c]]
+    if missing and len(first) == FIRST_ROWS:
+        counts = value_counts(df, missing).first()
+        found.update({c: counts[c] > 0 for c in missing})
+    return found
 
 
 def select_by_type(df: DataFrame, feed: str) -> DataFrame:
@@ -122,7 +128,7 @@ def clean_table(
 ) -> DataFrame:
     """Clean a feed by column type (numbers filled and truncated, text stripped and filled).
 
-    ``check_all_null`` runs one aggregate so that columns without any value
+    ``check_all_null`` looks for columns without any value, so that they
     stay null; callers that know every column is populated can skip it, and
     callers that already profiled the table pass ``has_values``.
     ``drop_empty`` first removes rows whose data columns are all missing.

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from nixtamal.functions.numeric import sql_nan_to_null
 from nixtamal.functions.text import month_number, sql_clean_text
-from nixtamal.operators.cleaning import clean_table, keep_positive, profile_values
+from nixtamal.operators.cleaning import clean_table, columns_with_values, keep_positive
 from nixtamal.plans.erp import ERP_CUBE_SQL, build_erp_cube
 from nixtamal.plans.market import MARKET_CUBE_SQL, build_market_cube
 from nixtamal.sources.feeds import load_feed, read_table
@@ -119,16 +119,9 @@ def run_together(tasks: dict, workers: int = 8) -> dict:
 
 
 def profile_feeds(feeds: dict[str, DataFrame]) -> dict[str, dict[str, bool]]:
-    """Profile every feed (one aggregate each) and fail before writing when one has no rows.
-
-    The same aggregate tells cleaning which columns hold no value at all.
-    """
-    results = run_together({name: (lambda df=df: profile_values(df)) for name, df in feeds.items()})
-    profiles, empty = {}, []
-    for name, (rows, has_values) in results.items():
-        profiles[name] = has_values
-        if rows == 0:
-            empty.append(name)
+    """Which columns of each feed hold a value; fails before anything is written when a feed has no rows."""
+    profiles = run_together({name: (lambda df=df: columns_with_values(df)) for name, df in feeds.items()})
+    empty = [name for name, has_values in profiles.items() if not any(has_values.values()) and feeds[name].isEmpty()]
     if empty:
         raise ValueError(f"no input rows in feed(s): {', '.join(empty)}; nothing was published")
     return profiles

@@ -6,9 +6,11 @@ Rows built inside the tests are invented for them.
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nixtamal.operators import cleaning
 from nixtamal.operators.cleaning import (
     clean_table,
     column_kind,
+    columns_with_values,
     drop_empty_rows,
     empty_row_counts,
     keep_positive,
@@ -83,3 +85,16 @@ def test_column_kind():
     assert column_kind(T.DoubleType()) == "numeric"
     assert column_kind(T.StringType()) == "string"
     assert column_kind(T.DateType()) == "other"
+
+
+def test_columns_are_searched_in_the_whole_table_only_without_early_values(spark, monkeypatch):
+    late = F.when(F.col("id") == 999, 1.0).otherwise(float("nan"))
+    df = spark.range(0, 1000, 1, 4).select("id", late.alias("late"), F.lit(None).cast("string").alias("never"))
+    searched = []
+    count = cleaning.value_counts
+    monkeypatch.setattr(cleaning, "value_counts", lambda df, columns: searched.append(columns) or count(df, columns))
+    assert columns_with_values(df) == {"id": True, "late": True, "never": False}
+    assert columns_with_values(df, ["id"]) == {"id": True}
+    assert columns_with_values(df.limit(5)) == {"id": True, "late": False, "never": False}
+    assert columns_with_values(df.limit(0), ["id"]) == {"id": False}
+    assert searched == [["late", "never"]]
