@@ -161,8 +161,10 @@ def _ranks(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+            # Many documents at a time, as every count goes over all tokens.
+            for start in range(0, batch.num_rows, BATCH):
+                ids = b"".join(batch.column("ids").slice(start, BATCH).to_pylist())
+                found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
