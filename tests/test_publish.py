@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from nixtamal.plans import refresh
-from nixtamal.sources.publish import publish, read_csv_table, table_path, write_csv
+from nixtamal.sources.publish import ROWS_PER_FILE, publish, read_csv_table, table_path, write_csv
 
 
 def test_csv_round_trip_keeps_text(spark, out_dir):
@@ -113,3 +113,10 @@ def test_manifest_lists_every_published_file(spark, odd, out_dir):
     for r in listed.values():
         totals[r.layer, r.table_name] = totals.get((r.layer, r.table_name), 0) + r.row_count
     assert totals == {(r.layer, r.table_name): r.row_count for r in refresh.inventory(spark, out_dir).collect()}
+
+
+def test_large_table_is_published_in_files_of_limited_length(spark, out_dir):
+    rows = 2 * ROWS_PER_FILE + 1
+    path = publish(spark.range(0, rows, 1, 1), out_dir, "raw", "20210101", "t")
+    lines = sorted(len(part.read_bytes().splitlines()) - 1 for part in Path(path).glob("*.csv"))
+    assert lines == [1, ROWS_PER_FILE, ROWS_PER_FILE]
