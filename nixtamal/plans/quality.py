@@ -101,18 +101,19 @@ def erp_sales_reasons(erp: DataFrame) -> DataFrame:
 
 
 def split_by_reason(spark: SparkSession, checked: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted and quarantined rows as two tables in one pass; return both.
+    """Write accepted and quarantined rows as two tables; return both.
 
-    The checked rows are written once, partitioned by outcome, so the rules
-    run once however many tables are produced.  ``out_root`` must be a new
-    folder; an existing one is never replaced.
+    Each table is written straight from the checked rows: one write into both
+    would first sort every task's rows by outcome.  ``out_root`` must be a new
+    folder; an existing table is never replaced.
     """
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out_root)
-    schema = T.StructType(checked.schema.fields + [T.StructField("status", T.StringType())])
-    table = spark.read.schema(schema).option("basePath", out_root).parquet(out_root)
-    accepted = table.where(F.col("status") == "accepted").drop("status", "reason")
-    quarantined = table.where(F.col("status") == "quarantined").drop("status")
+    tables = {
+        "accepted": checked.where(F.col("reason").isNull()).drop("reason"),
+        "quarantined": checked.where(F.col("reason").isNotNull()),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(f"{out_root}/{name}")
+    accepted, quarantined = (spark.read.schema(rows.schema).parquet(f"{out_root}/{name}") for name, rows in tables.items())
     return accepted, quarantined
 
 
