@@ -120,3 +120,16 @@ def test_large_table_is_published_in_files_of_limited_length(spark, out_dir):
     path = publish(spark.range(0, rows, 1, 1), out_dir, "raw", "20210101", "t")
     lines = sorted(len(part.read_bytes().splitlines()) - 1 for part in Path(path).glob("*.csv"))
     assert lines == [1, ROWS_PER_FILE, ROWS_PER_FILE]
+
+
+def test_large_published_table_is_read_by_several_tasks(spark, out_dir):
+    rows = spark.range(0, 2 * ROWS_PER_FILE + 1, 1, 1)
+    path = publish(rows, out_dir, "raw", "20210101", "t")
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        read = read_csv_table(spark, path, rows.schema)
+        assert read.rdd.getNumPartitions() >= 2
+        assert read.count() == 2 * ROWS_PER_FILE + 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
