@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +35,7 @@ END_ID = 1
 DOCUMENTS_PER_FILE = 20_000
 MOST_CACHED_WORDS = 1_000_000
 BATCH = 256
+ENCODED_AT_ONCE = 16_000_000
 
 # Bytes of each of the four ids under a control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
@@ -59,13 +60,17 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return spread.view("<u4").reshape(-1)
 
 
-# Texts where lower-casing A-Z first could matter: combining marks (U+0300 to U+036F) and the start of special tokens.
-_CASE_MATTERS = re.compile(rb"\xcc[\x80-\xbf]|\xcd[\x80-\xaf]|<\|")
-_MARKS = string.punctuation.encode()
+# Texts where lower-casing A-Z first could matter: combining marks and the start of special tokens.
+_CASE_MATTERS = "[\u0300-\u036f]|<\\|"
+# Marks between a letter and white space: the ids of such a word are the word's and the marks'.
+_MARKS_AFTER_WORD = r"([a-z])([!-/:-@\[-`{-~]+)([\t\n\f\r ]|$)"
+# Words of these letters need no normalizing but lower-casing and are never split, so the model alone can encode them.
+_LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xDF, 0x100))).replace("\u00f7", "")
+_PLAIN_WORD = f"^[{_LETTERS}\u00c0-\u00d6\u00d8-\u00de]+$"
 
 
 class _WordEncoder:
-    """Encodes UTF-8 texts word by word and remembers words.
+    """Encodes texts word by word and remembers words.
 
     For tokenizers that lower-case, drop white space and part letters from
     punctuation, so that a word's ids do not depend on its neighbours.
@@ -73,60 +78,58 @@ class _WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        # Words of a to z need no normalizing and are never split, so the model alone can encode them.
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = WhitespaceSplit()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         if suffix:
             self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # Byte-level models know a letter by the characters that stand for its bytes.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelled = str.maketrans({letter: "".join(piece for piece, _ in split(letter)) for letter in _LETTERS})
+        self.forget()
 
-    def learn(self, words: set[bytes]) -> None:
-        # The ids of a word with marks after its last letter are the word's and the marks'.
-        marked = {}
-        for word in words:
-            bare = word.rstrip(_MARKS)
-            if len(bare) < len(word) and bare[-1:].islower() and b"<" not in bare:
-                marked[word] = bare, word[len(bare):]
-        plain = words.difference(marked).union(*marked.values()).difference(self.known)
-        letters = [word for word in plain if word.isalpha() and word.islower()] if self.ends_word.any() else []
+    def forget(self) -> None:
+        # The ids of word i are those from ends[i] to ends[i + 1].
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: pa.StringArray) -> None:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD) if self.ends_word.any() else pa.array([False] * len(words))
         # One call for all words is much faster than one each.  Here the last token of a word tells where it ends.
-        found = self.model.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0]
-        ids = np.array(found.ids, dtype="<u4")
+        letters = words.filter(plain)
+        text = " ".join(pc.utf8_lower(letters).to_pylist()).translate(self.spelled)
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         self._remember(letters, ids, np.flatnonzero(self.ends_word[ids]) + 1)
 
-        others = list(plain.difference(letters))
-        texts = [word.decode() for word in others]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        others = words.filter(pc.invert(plain))
+        found = self.tokenizer.encode(" ".join(others.to_pylist()), add_special_tokens=False)
         starts = np.fromiter(chain.from_iterable(found.offsets), dtype=np.int64, count=2 * len(found.ids))[::2]
-        ends = np.cumsum([len(text) + 1 for text in texts])
+        ends = np.cumsum(pc.utf8_length(others).to_numpy() + 1)
         self._remember(others, np.array(found.ids, dtype="<u4"), np.searchsorted(starts, ends))
-        for word, (bare, marks) in marked.items():
-            self.known[word] = self.known[bare] + self.known[marks]
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
-        raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-        for word, begin, end in zip(words, cuts[:-1], cuts[1:], strict=True):
-            self.known[word] = raw[begin:end]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        # The lower() of bytes changes A-Z only, and their split() knows ASCII white space only.
-        split = [(text if _CASE_MATTERS.search(text) else text.lower()).split() for text in texts]
-        if len(self.known) > MOST_CACHED_WORDS:
-            self.known.clear()
-        found = [self._look_up(words) for words in split]
-        new = set().union(*(words for words, ids in zip(split, found) if ids is None)).difference(self.known)
-        if new:
-            self.learn(new)
-        return [self._look_up(words) if ids is None else ids for words, ids in zip(split, found)]
 
-    def _look_up(self, words: list[bytes]) -> bytes | None:
-        """Ids of a text, or None when it has a word that is not known."""
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return None
+    def _remember(self, words: pa.StringArray, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.words = pa.concat_arrays([self.words, words])
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text ends in them."""
+        simple = pc.replace_substring_regex(pc.ascii_lower(texts), _MARKS_AFTER_WORD, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, _CASE_MATTERS), texts, simple))
+        words = split.flatten().dictionary_encode()
+        if len(self.words) > MOST_CACHED_WORDS:
+            self.forget()
+        before, found = len(self.words), pc.index_in(words.dictionary, self.words)
+        at, is_new = pc.fill_null(found, 0).to_numpy().copy(), pc.is_null(found)
+        new = words.dictionary.filter(is_new)
+        if len(new):
+            self.learn(new)
+            at[is_new.to_numpy(zero_copy_only=False)] = before + pc.index_in(new, self.words[before:]).to_numpy()
+        known = at[words.indices.to_numpy()]
+        begins, counts = self.ends[known], np.diff(self.ends)[known]
+        ends = np.cumsum(counts)
+        ids = self.ids[np.repeat(begins - ends + counts, counts) + np.arange(counts.sum())]
+        return ids, np.append(0, ends)[np.cumsum(pc.list_value_length(split).to_numpy())]
 
 
 @functools.cache
@@ -137,22 +140,29 @@ def _encoder(path: str) -> _WordEncoder:
 
 def _tokenized(docs: DataFrame, key: str, text: str, tokenizer: str, cuts: list[int]) -> DataFrame:
     """doc_id, part, n_tokens and ids (four bytes each) of every document, with the end id."""
-    bounds, end = np.array(cuts, dtype=np.int64), np.array([END_ID], dtype="<u4").tobytes()
+    bounds = np.array(cuts, dtype=np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH):
-                batch = whole.slice(start, BATCH)
-                ids = [found + end for found in encoder.encode([t or b"" for t in batch.column("text").to_pylist()])]
+            sizes = pc.binary_length(whole.column("text")).to_numpy(zero_copy_only=False)
+            # Blocks of whole texts that start in the same ENCODED_AT_ONCE bytes.
+            block = (np.cumsum(sizes) - sizes) // ENCODED_AT_ONCE
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), whole.num_rows]
+            for start, stop in pairwise(edges):
+                batch = whole.slice(start, stop - start)
+                ids, ends = encoder.encode(batch.column("text").cast(pa.string()))
+                ids = np.insert(ids, ends, END_ID)
+                ends = np.append(0, ends + np.arange(1, len(ends) + 1))
                 part = np.searchsorted(bounds, batch.column("doc_id").to_numpy(zero_copy_only=False), side="right")
+                data = [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(part.astype(np.int32)), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                     pa.array(ids, pa.binary())],
+                    [batch.column("doc_id"), pa.array(part.astype(np.int32)), pa.array(np.diff(ends)),
+                     pa.Array.from_buffers(pa.binary(), len(batch), data)],
                     names=["doc_id", "part", "n_tokens", "ids"],
                 )
 
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return rows.mapInArrow(encode, "doc_id long, part int, n_tokens long, ids binary")
 
 

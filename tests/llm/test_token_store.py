@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from nixtamal.llm import token_store
@@ -33,8 +34,27 @@ def test_tokens_equal_those_of_whole_texts(spark, sf001, odd_folder, empty_folde
     assert_tokens(spark, empty_folder)
     # Texts made up to try what a split at spaces could change.
     texts = ["don't  stop\tnow", "é ́x", "A B c\u0085d", "ΣΣΣ İx", "KEDİ. Dİ, İ. ß. ǰ,", "<|endoftext|> a<|endoftext|>b",
-             "\x1ca\x1db", "1234 ab12cd", "你好 \U0001f600", "\r\n x \r\n"]
+             "\x1ca\x1db", "1234 ab12cd", "你好 \U0001f600", "\r\n x \r\n", "", " ", "a.\x0bb, ab'\nc.", "ÉTÉ été, ÷ × Straße ÿ Ÿ ŷ",
+             "d'été l'ÎLE's n°5 x<y <|", "a' s 's 't'd'm", "e\u0301tÉ. \u0301 a.\u0301"]
     assert_tokens(spark, save_documents(enumerate(texts)))
     monkeypatch.setattr(token_store, "DOCUMENTS_PER_FILE", 130)
     monkeypatch.setattr(token_store, "MOST_CACHED_WORDS", 5_000)
     assert_tokens(spark, sf001)
+
+
+def test_words_of_accented_letters_need_no_full_tokenizer():
+    encoder = token_store._WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["straße", "Été", "niño,", "plain", "über..."]
+    expected = encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    whole = []
+    full = encoder.tokenizer
+
+    class Recorded:
+        def encode(self, text, **options):
+            whole.append(text)
+            return full.encode(text, **options)
+
+    encoder.tokenizer = Recorded()
+    ids, ends = encoder.encode(pa.array([" ".join(words)]))
+    assert ids.tolist() == expected and ends.tolist() == [len(expected)]
+    assert set("".join(whole)) <= set(",. ")
