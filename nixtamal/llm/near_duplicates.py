@@ -335,7 +335,9 @@ def group_near_duplicates(
             )
             if unfinished.isEmpty():
                 break
-            pairs = _all_pairs(unfinished, _some_texts(docs, key, text, unfinished), shingle_words, percent)
+            # Filtered once and stored, so that no task needs Python workers for the filter and the shingles at a time.
+            texts = stored(_some_texts(docs, key, text, unfinished), "unfinished-texts", "zstd")
+            pairs = _all_pairs(unfinished, texts, shingle_words, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         side = nodes.select("node", "text_id", "registers")

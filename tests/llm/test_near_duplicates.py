@@ -85,6 +85,26 @@ def test_links_among_many_texts_of_one_template(spark, save_documents):
     assert groups_of(spark, folder) == {i: (398, i - i % 2) for i in range(400)}
 
 
+def test_full_search_reads_texts_without_filtering_them_again(spark, save_documents, monkeypatch):
+    # Texts made up for the test: one template, each too different from the others to be linked.
+    rng = random.Random(5)
+    texts = []
+    for number in range(60):
+        copy = [f"w{i}" for i in range(400)]
+        for i in rng.sample(range(1, 99), 12):
+            copy[4 * i] = f"own{number}"
+        texts.append(" ".join(copy))
+    plans, search = [], near_duplicates._all_pairs
+
+    def recorded(unfinished, texts, *args):
+        plans.append(texts._jdf.queryExecution().toString())
+        return search(unfinished, texts, *args)
+
+    monkeypatch.setattr(near_duplicates, "_all_pairs", recorded)
+    assert groups_of(spark, save_documents(enumerate(texts))) == {i: (398, i) for i in range(60)}
+    assert plans and "ArrowEvalPython" not in plans[0]
+
+
 def test_estimates_are_close():
     rng = random.Random(2)
     for share in (0.3, 0.85):
