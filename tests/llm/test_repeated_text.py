@@ -50,6 +50,23 @@ def test_removals_equal_a_search_at_every_byte(spark, save_documents, odd_folder
     assert_repeats(spark, empty_folder)
 
 
+def test_a_stretch_shared_by_many_surroundings_takes_few_rows(spark):
+    rng = random.Random(3)
+    before, length = repeated_text.BEFORE, 2 * repeated_text.BEFORE + repeated_text.GRAM
+    shared = bytes(rng.choices(range(97, 123), k=length))
+    rows = [(1, i, False, before, bytes([65 + i]) * 100 + shared[100:500] + bytes([65 + i]) * (length - 500)) for i in range(20)]
+    rows += [(1, 20 + i, False, before, bytes([90 - i]) * (20 + i) + shared[20 + i:]) for i in range(5)]
+    around = spark.createDataFrame(rows, "key long, around long, shared boolean, before long, bytes binary")
+
+    def covered(runs):
+        return {start for run in runs for start in range(run.begin, run.end - LENGTH + 1)}
+
+    found = {r.around: r.runs for r in repeated_text._compare_in_pieces(around).collect()}
+    expected = {r.around: covered(r.runs) for r in repeated_text._compare(around).collect()}
+    assert {i: covered(runs) for i, runs in found.items()} == expected
+    assert len(expected[20]) > 300 and max(map(len, found.values())) < 30
+
+
 def test_removals_of_given_documents(spark, save_documents, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()[:300]
     assert_repeats(spark, save_documents([(r.doc_id, r.text) for r in rows]))
