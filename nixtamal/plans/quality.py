@@ -172,13 +172,20 @@ def dim_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
     """rows, distinct_rows and duplicate_rows of a table over all its columns.
 
-    Grouping treats null as equal to null and NaN as equal to NaN.
+    Grouping treats null as equal to null and NaN as equal to NaN.  A row whose
+    hash no other has is distinct; only the others are grouped by their values,
+    so that tasks hold a number for most rows and not their text.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
+    row = F.xxhash64(*df.columns).alias("__row")
+    hashes = df.select(row).groupBy("__row").agg(F.count(F.lit(1)).alias("__n"))
+    shared = hashes.where("__n > 1").select("__row").hint("shuffle_hash")
+    # Grouped without the hash, so that Spark may split the copies of a frequent row over tasks before they are counted.
+    alike = df.select(row, "*").join(shared, "__row", "left_semi").groupBy(*df.columns).agg(F.lit(0).alias("__n"))
+    counts = hashes.select("__n", (F.col("__n") == 1).cast("long").alias("__distinct")).union(alike.select("__n", F.lit(1)))
+    return counts.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum("__distinct"), F.lit(0)).cast("long").alias("distinct_rows"),
     ).withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
 
 
