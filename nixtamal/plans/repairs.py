@@ -38,24 +38,27 @@ MONTH_NAMES = {
 } | {"sept": "Sep"}
 
 
-def conform_labels(df: DataFrame, labels: list[str]) -> DataFrame:
-    """Give values of a label column that differ only in case the spelling of most rows.
+def label_spellings(df: DataFrame, labels: list[str], months: list[str]) -> DataFrame:
+    """field, value, label: the spelling that each value of a text column is to take, where it differs.
 
-    Ties go to the smallest spelling.  Only spellings that change are joined back.
+    White space is trimmed and collapsed.  Values of ``labels`` that then differ only in case take the
+    spelling of most rows (ties go to the smallest), values of ``months`` the month that they name.
+    The rows are read once to count their values; all text work is done on the distinct values.
     """
-    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in labels]))
-    counts = df.select(pairs).where("value IS NOT NULL").groupBy("field", "value").agg(
-        F.count(F.lit(1)).alias("rows")
-    ).withColumn("folded", fold_case(F.col("value")))
-    best = counts.groupBy("field", "folded").agg(F.min(F.struct(-F.col("rows"), "value")).getField("value").alias("label"))
     path = shared_root(df.sparkSession, "label-spellings")
-    counts.join(best, ["field", "folded"]).where("value <> label").select("field", "value", "label").write.parquet(path)
-    changed = df.sparkSession.read.parquet(path)
-    out = df
-    for c in labels:
-        one = changed.where(F.col("field") == c).select(F.col("value").alias(c), "label")
-        out = out.join(one, c, "left").withColumn(c, F.coalesce("label", c)).drop("label")
-    return out.select(df.columns)
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in [*labels, *months]]))
+    counts = df.select(pairs).where("value IS NOT NULL").groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counts.withColumn("text", collapse_ws("value")).write.parquet(f"{path}/values")
+    values = df.sparkSession.read.parquet(f"{path}/values").withColumn("folded", fold_case(F.col("text")))
+
+    texts = values.groupBy("field", "folded", "text").agg(F.sum("rows").alias("rows"))
+    best = texts.groupBy("field", "folded").agg(F.min(F.struct(-F.col("rows"), "text")).getField("text").alias("best"))
+    names = F.create_map(*[F.lit(text) for pair in MONTH_NAMES.items() for text in pair])
+    month = F.coalesce(names[F.lower("text")], "text")
+    label = F.when(F.col("field").isin(months), month).otherwise(F.col("best")).alias("label")
+    spellings = values.join(best, ["field", "folded"]).select("field", "value", label)
+    spellings.where("value <> label").write.parquet(f"{path}/changed")
+    return df.sparkSession.read.parquet(f"{path}/changed")
 
 
 def conformed_erp_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +67,12 @@ def conformed_erp_sales(spark: SparkSession, root: str) -> DataFrame:
     White space is trimmed and collapsed.  Accents stay significant, and text that names no month is only trimmed.
     """
     erp = read_table(spark, root, "erp_sales")
-    names = F.create_map(*[F.lit(text) for pair in MONTH_NAMES.items() for text in pair])
-    month = collapse_ws("month")
-    trimmed = erp.withColumns(
-        {c: collapse_ws(c) for c in ERP_LABELS} | {"month": F.coalesce(names[F.lower(month)], month)}
-    )
-    return conform_labels(trimmed, ERP_LABELS)
+    changed = label_spellings(erp, ERP_LABELS, ["month"])
+    out = erp
+    for c in [*ERP_LABELS, "month"]:
+        one = changed.where(F.col("field") == c).select(F.col("value").alias(c), "label")
+        out = out.join(one, c, "left").withColumn(c, F.coalesce("label", c)).drop("label")
+    return out.select(erp.columns)
 
 
 def unreported_month_estimates(spark: SparkSession, root: str) -> DataFrame:
