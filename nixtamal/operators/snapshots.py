@@ -38,14 +38,19 @@ def upsert_latest(
     return latest_per_key(rows, key, order)
 
 
-def keep_latest_delivery(df: DataFrame, key: Sequence[str], date: str) -> DataFrame:
+def keep_latest_delivery(
+    df: DataFrame, key: Sequence[str], date: str, deliveries: DataFrame | None = None
+) -> DataFrame:
     """Rows whose ``date`` is the latest among the rows of their key (null keys equal).
 
     The latest date of each key is an aggregate combined before the shuffle, and
     is joined back, so that Spark can split the rows of a hot key over tasks.
+    It is taken from ``deliveries`` if given: the rows before repeats were removed.
+    A hash of the key leads the join, so that sorting seldom compares whole keys.
     """
-    latest = df.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(F.max(date).alias("__latest"))
-    same = F.col(date) == F.col("__latest")
+    dates = df if deliveries is None else deliveries
+    latest = dates.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(F.max(date).alias("__latest"))
+    same = (F.hash(*key) == F.hash(*[f"__{k}" for k in key])) & (F.col(date) == F.col("__latest"))
     for k in key:
         same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
     return df.join(latest, same, "left_semi")

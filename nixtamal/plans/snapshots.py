@@ -150,7 +150,7 @@ def product_dim_history(spark: SparkSession, root: str, table_path: str | None =
 def latest_facts(fact: DataFrame) -> DataFrame:
     """Facts of the latest snapshot that delivered each fact key, exact copies removed."""
     dated = _with_snapshot(fact.select(*FACT_COLUMNS).distinct())
-    return keep_latest_delivery(dated, FACT_KEY, "snapshot_date").select(*FACT_COLUMNS)
+    return keep_latest_delivery(dated, FACT_KEY, "snapshot_date", _with_snapshot(fact)).select(*FACT_COLUMNS)
 
 
 def merge_facts(fact: DataFrame, path: str) -> DataFrame:

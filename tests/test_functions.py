@@ -67,3 +67,10 @@ def test_strict_number(spark):
     for wrong in ("12,5", "1.0d", "abc", "1 2", "."):
         with pytest.raises(Exception, match="not a number"):
             spark.createDataFrame([(wrong,)], "s string").select(strict_number("s")).collect()
+
+
+def test_strip_takes_every_kind_of_edge(spark):
+    edges = ["", " ", "a", "~", "\x7f", "é", "\u3000", "\x1f", "\n"]
+    texts = [left + "b c" + right for left in edges for right in edges] + edges + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(strip_ws("s")).collect()] == [t if t is None else t.strip() for t in texts]

@@ -1,6 +1,7 @@
 """Physical plans: work stays in the JVM, scans are pruned, dimensions broadcast, windows partitioned."""
 
 import os
+import re
 
 from nixtamal.plans import steps, market, reports, snapshots
 from nixtamal.sources.feeds import read_table
@@ -58,6 +59,14 @@ def test_latest_delivery_gathers_no_key(spark, sf001):
     assert "Window" not in text and "Join" in text
 
 
+def test_latest_delivery_is_joined_by_a_hash_first(spark, sf001):
+    plan = explain(snapshots.latest_facts(read_table(spark, sf001, "market_fact")))
+    keys = [line for line in plan.splitlines() if line.startswith(("Left keys", "Right keys"))]
+    assert len(keys) == 2 and all(": [hash(" in line for line in keys)
+    # Two steps for the distinct facts and two for the dates, which are taken from the facts as delivered.
+    assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) == 4
+
+
 def test_monthly_sales_come_in_the_stated_order(spark, sf001):
     rows = [(r.year, r.month_period, r.region, r.producer, r.product, r.month) for r in steps.sort_oldest_first(spark, sf001).collect()]
     # Spark compares text by its UTF-8 bytes.
